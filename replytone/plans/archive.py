@@ -140,3 +140,89 @@ def stage_row_counts(posts: DataFrame, timeline: DataFrame, lines: DataFrame,
     for s in stages[1:]:
         out = out.unionByName(s)
     return out.select("stage", F.col("rows").cast("bigint"))
+
+
+# Reference SQL (DuckDB) of what the jobs above return; the tests compare the jobs with it.
+from replytone.plans import sqlparts as _q
+
+ARCHIVE_COVERAGE_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS day
+              FROM range(TIMESTAMP '2011-01-01', TIMESTAMP '2021-01-01', INTERVAL 1 DAY) t(d)),
+kw AS (SELECT * FROM (VALUES ('qorvane'), ('qorvane_lead')) k(keyword)),
+c AS (SELECT {_q.valid_day()} AS day, search_keyword AS keyword, count(DISTINCT id) AS posts
+      FROM tweets WHERE search_keyword IN ('qorvane', 'qorvane_lead') GROUP BY 1, 2)
+SELECT d.day, k.keyword, CAST(coalesce(c.posts, 0) AS BIGINT) AS posts
+FROM days d CROSS JOIN kw k LEFT JOIN c ON c.day = d.day AND c.keyword = k.keyword"""
+
+_LAST_DONE = f"""
+valid AS (SELECT worker_year, written_at, {_q.valid_day('marker_text')} AS done FROM scrape_markers),
+ranked AS (SELECT worker_year, done,
+                  row_number() OVER (PARTITION BY worker_year ORDER BY written_at DESC, done DESC) AS rn
+           FROM valid WHERE done IS NOT NULL AND year(done) = worker_year),
+last AS (SELECT worker_year, done AS last_done FROM ranked WHERE rn = 1)"""
+
+SCRAPE_RESUME_POINTS_SQL = f"""
+WITH {_LAST_DONE},
+years AS (SELECT DISTINCT worker_year FROM scrape_markers)
+SELECT y.worker_year, l.last_done,
+       CASE WHEN l.last_done = make_date(y.worker_year, 12, 31) THEN NULL
+            WHEN l.last_done IS NULL THEN make_date(y.worker_year, 1, 1)
+            ELSE CAST(l.last_done + INTERVAL 1 DAY AS DATE) END AS resume_from,
+       coalesce(l.last_done = make_date(y.worker_year, 12, 31), false) AS finished
+FROM years y LEFT JOIN last l USING (worker_year)"""
+
+COLLECTION_GAPS_SQL = f"""
+WITH {_LAST_DONE},
+done_days AS (SELECT worker_year, CAST(unnest(generate_series(CAST(make_date(worker_year, 1, 1) AS TIMESTAMP),
+                                                         CAST(last_done AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+              FROM last),
+post_days AS (SELECT DISTINCT {_q.valid_day()} AS day FROM tweets)
+SELECT day, worker_year FROM done_days
+WHERE day NOT IN (SELECT day FROM post_days WHERE day IS NOT NULL)"""
+
+DUPLICATE_SCRAPE_AUDIT_SQL = """
+WITH pf AS (SELECT source_file, id, count(*) AS n FROM tweets GROUP BY 1, 2),
+fi AS (SELECT id, count(*) AS files FROM pf GROUP BY id),
+agg AS (SELECT pf.source_file, sum(n) AS rows, count(*) AS posts, count(*) FILTER (WHERE files > 1) AS shared
+        FROM pf JOIN fi USING (id) GROUP BY 1),
+d AS (SELECT source_file, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM tweets) GROUP BY 1)
+SELECT source_file, CAST(rows AS BIGINT) AS rows, CAST(posts AS BIGINT) AS posts,
+       CAST(shared AS BIGINT) AS shared_posts, CAST(rows - distinct_rows AS BIGINT) AS repeated_rows
+FROM agg JOIN d USING (source_file)"""
+
+COUNT_DRIFT_SQL = """
+SELECT id, count(*) AS copies, min(likes_count) AS likes_min, max(likes_count) AS likes_max,
+       min(replies_count) AS replies_min, max(replies_count) AS replies_max
+FROM tweets GROUP BY id
+HAVING count(DISTINCT coalesce(CAST(replies_count AS VARCHAR), '~') || ',' ||
+                      coalesce(CAST(retweets_count AS VARCHAR), '~') || ',' ||
+                      coalesce(CAST(likes_count AS VARCHAR), '~')) > 1"""
+
+THREAD_SIZES_SQL = """
+SELECT conversation_id, count(DISTINCT id) AS posts, count(DISTINCT user_id) AS authors,
+       min(created_at) AS first_ms, max(created_at) AS last_ms
+FROM tweets GROUP BY conversation_id"""
+
+TOP_POSTERS_SQL = f"""
+WITH per AS (SELECT CAST(year({_q.valid_day()}) AS INTEGER) AS year, user_id,
+                    count(DISTINCT id) AS posts, min(username) AS username
+             FROM tweets WHERE {_q.valid_day()} IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY posts DESC, user_id) AS rank FROM per)
+SELECT year, CAST(rank AS INTEGER) AS rank, user_id, username, posts FROM ranked WHERE rank <= 10"""
+
+DAY_WINDOW_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT id, CAST(floor(created_at / 86400000) AS BIGINT) AS d
+           FROM tweets WHERE created_at IS NOT NULL),
+w AS (SELECT id, d AS s FROM p UNION ALL SELECT id, d - 1 AS s FROM p)
+SELECT make_timestamp(s * 86400000000) AS window_start, make_timestamp((s + 2) * 86400000000) AS window_end,
+       count(DISTINCT id) AS posts
+FROM w GROUP BY s"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {_q.ANCHOR_IDS}
+SELECT 'archive_rows' AS stage, count(*) AS rows FROM tweets
+UNION ALL SELECT 'archive_posts', count(DISTINCT id) FROM tweets
+UNION ALL SELECT 'timeline_rows', count(*) FROM timeline
+UNION ALL SELECT 'anchor_posts', count(*) FROM anchor_ids
+UNION ALL SELECT 'reply_rows', count(*) FROM tweets WHERE conversation_id IN (SELECT anchor_id FROM anchor_ids)
+UNION ALL SELECT 'landing_lines', count(*) FROM landing_lines"""

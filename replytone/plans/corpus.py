@@ -51,3 +51,35 @@ def search_keywords(posts: DataFrame, keywords: Sequence[str] = KEYWORDS,
     """Distinct ``(keyword, id)`` of posts mentioning the keyword within ``[since, until)``."""
     hits = keyword_hits(posts.select("id", "tweet", "date"), keywords, since, until)
     return hits.select("keyword", F.col("id").cast("bigint").alias("id")).distinct()
+
+
+# Reference SQL (DuckDB) of what the jobs above return; the tests compare the jobs with it.
+from replytone.plans import sqlparts as _q
+
+CLEAN_CORPUS_SQL = f"""
+WITH kept AS (SELECT id, {_q.local_utc()} AS ts, tweet AS text FROM tweets
+              WHERE language = 'en' AND date IS DISTINCT FROM 'date'),
+fmt AS (SELECT id, CASE WHEN second(ts) = 0 THEN strftime(ts, '%Y-%m-%dT%H:%MZ')
+                        ELSE strftime(ts, '%Y-%m-%dT%H:%M:%SZ') END AS time_utc, text
+        FROM kept WHERE ts IS NOT NULL AND id IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY time_utc, text NULLS FIRST) AS rn FROM fmt)
+SELECT id, time_utc, text FROM ranked WHERE rn = 1"""
+
+STRIP_SOCIAL_MARKUP_SQL = r"""
+SELECT id, tweet,
+       regexp_replace(regexp_replace(regexp_replace(regexp_replace(tweet,
+         'RT\s@[A-Za-z][A-Za-z0-9_-]+', '', 'g'), '@[A-Za-z][A-Za-z0-9_-]+', '', 'g'),
+         'http\S+', '', 'g'), 'bit.ly/\S+', '', 'g') AS text
+FROM (SELECT DISTINCT id, tweet FROM tweets WHERE tweet IS NOT NULL)"""
+
+NORMALIZE_POST_TEXT_SQL = r"""
+SELECT id, tweet,
+       lower(regexp_replace(regexp_replace(tweet, '[^A-Za-z0-9 \t\n\v\f\r]', ' ', 'g'), '[ \t\n\v\f\r]+', ' ', 'g'))
+         AS text
+FROM (SELECT DISTINCT id, tweet FROM tweets WHERE tweet IS NOT NULL)"""
+
+SEARCH_KEYWORDS_SQL = f"""
+SELECT DISTINCT k.keyword, t.id
+FROM tweets t, (VALUES ('qorvane'), ('qorvane_lead')) k(keyword)
+WHERE t.tweet IS NOT NULL AND contains(lower(t.tweet), k.keyword)
+  AND {_q.valid_day('t.date')} >= DATE '2018-01-01' AND {_q.valid_day('t.date')} < DATE '2019-01-01'"""

@@ -80,3 +80,46 @@ def normalize_tokens(docs: DataFrame, body: str = "body") -> DataFrame:
     toks = docs.select("id", normalized_tokens(tokens(clean_document(F.col(body)))).alias("_t"))
     return toks.select("id", F.posexplode("_t").alias("position", "token")).select(
         "id", F.col("position").cast("int"), "token")
+
+
+# Reference SQL (DuckDB) of what the jobs above return; the tests compare the jobs with it.
+from replytone.plans import sqlparts as _q
+
+_TOKEN = r"'[^\s()?!.-](?:[^\s-]*[^\s()?!.-])?|[()?!.]+'"
+
+
+def _doc_labels(table: str, cols: str) -> str:
+    return f"""
+docs AS (SELECT {cols}, {_q.html_text()} AS text FROM {table}),
+texts AS (SELECT DISTINCT text FROM docs),
+{_q.text_labels()},
+labelled AS (SELECT d.*, coalesce(l.labels[1], '') AS sentiment FROM docs d JOIN text_labels l USING (text))"""
+
+
+DOCUMENT_SENTIMENT_SQL = f"WITH {_doc_labels('questions', 'id')} SELECT id, sentiment FROM labelled"
+
+ANSWER_SENTIMENT_SQL = f"WITH {_doc_labels('answers', 'id, parent_id')} SELECT id, parent_id, sentiment FROM labelled"
+
+ANSWER_THREAD_SENTIMENT_SQL = f"""WITH {_doc_labels('answers', 'id, parent_id')}
+SELECT parent_id, count(*) AS answers, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative
+FROM labelled GROUP BY parent_id"""
+
+QUESTION_SENTIMENT_BY_MONTH_SQL = f"""WITH {_doc_labels('questions', 'id, creation_date')}
+SELECT strftime(creation_date AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS questions,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment IN ('na', '')) AS none
+FROM labelled GROUP BY 1"""
+
+TOKENIZE_TEXT_SQL = f"""
+WITH t AS (SELECT id, regexp_extract_all({_q.html_text()}, {_TOKEN}) AS toks FROM questions)
+SELECT id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS position, unnest(toks) AS token
+FROM t WHERE len(toks) > 0"""
+
+NORMALIZE_TOKENS_SQL = f"""
+WITH t AS (SELECT id, list_filter(list_transform(regexp_extract_all({_q.html_text()}, {_TOKEN}),
+             lambda x: regexp_replace(regexp_replace(x, '<[^>]*>', '', 'g'), '[^A-Za-z]', '', 'g')),
+             lambda x: x <> '') AS toks FROM questions)
+SELECT id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS position, unnest(toks) AS token
+FROM t WHERE len(toks) > 0"""

@@ -162,3 +162,68 @@ def yearly_report_summary(report: DataFrame) -> DataFrame:
                  F.sum("replies_count").cast("bigint").alias("scraped_replies"),
                  F.sum("positive").cast("bigint").alias("positive"),
                  F.sum("negative").cast("bigint").alias("negative")))
+
+
+# Reference SQL (DuckDB) of what the jobs above return; the tests compare the jobs with it.
+from replytone.plans import sqlparts as _q
+
+_REPORT_BODY = f"""
+texts AS (SELECT DISTINCT text FROM replies WHERE text IS NOT NULL),
+{_q.text_labels()},
+triples AS (SELECT DISTINCT r.reply_id, r.anchor_id, l.labels
+            FROM replies r JOIN text_labels l ON r.text = l.text),
+{_q.counts_of()},
+{_q.CLEAN_ANCHORS}
+SELECT a.date_utc, a.anchor_id, a.replies_count, c.positive, c.negative
+FROM clean_anchors a JOIN counts c USING (anchor_id)"""
+
+REPLY_SENTIMENT_REPORT_SQL = f"WITH {_q.ANCHOR_IDS}, {_q.REPLIES}, {_REPORT_BODY}"
+
+CLEAN_ANCHORS_SQL = f"WITH {_q.CLEAN_ANCHORS} SELECT date_utc, anchor_id, text, replies_count FROM clean_anchors"
+
+EXTRACT_REPLIES_SQL = f"WITH {_q.ANCHOR_IDS}, {_q.REPLIES} SELECT anchor_id, reply_id, text FROM replies"
+
+_CLEANED = r"regexp_replace(text, '[^\p{L}\p{N}\p{P}\p{Z}]', '', 'g')"
+
+CLEAN_REPLIES_SQL = f"""WITH {_q.ANCHOR_IDS}, {_q.REPLIES},
+cleaned AS (SELECT anchor_id, reply_id, {_CLEANED} AS text FROM replies WHERE text IS NOT NULL)
+SELECT anchor_id, reply_id, text FROM cleaned WHERE length(trim(text, ' ')) >= 10"""
+
+SCORE_REPLIES_SQL = f"""WITH {_q.ANCHOR_IDS}, {_q.REPLIES},
+texts AS (SELECT DISTINCT text FROM replies WHERE text IS NOT NULL),
+{_q.text_labels()}
+SELECT DISTINCT r.reply_id, r.text, l.labels FROM replies r JOIN text_labels l ON r.text = l.text"""
+
+ATTACH_REPLY_SCORES_SQL = f"""WITH {_q.ANCHOR_IDS}, {_q.REPLIES},
+texts AS (SELECT DISTINCT text FROM replies WHERE text IS NOT NULL),
+{_q.text_labels()}
+SELECT DISTINCT r.reply_id, r.anchor_id, l.labels FROM replies r JOIN text_labels l ON r.text = l.text"""
+
+COUNT_REPLY_SENTIMENT_SQL = f"""WITH {_q.ANCHOR_IDS}, {_q.REPLIES},
+texts AS (SELECT DISTINCT text FROM replies WHERE text IS NOT NULL),
+{_q.text_labels()},
+triples AS (SELECT DISTINCT r.reply_id, r.anchor_id, l.labels
+            FROM replies r JOIN text_labels l ON r.text = l.text),
+{_q.counts_of()}
+SELECT anchor_id, positive, negative FROM counts"""
+
+LONG_ROUTE_REPORT_SQL = REPLY_SENTIMENT_REPORT_SQL
+
+ENGLISH_REPLY_REPORT_SQL = f"""WITH {_q.ANCHOR_IDS},
+all_replies AS (SELECT t.conversation_id AS anchor_id, t.id AS reply_id, t.tweet AS text, t.language
+                FROM tweets t JOIN anchor_ids a ON t.conversation_id = a.anchor_id),
+replies AS (SELECT * FROM all_replies WHERE language = 'en' AND reply_id <> anchor_id),
+{_REPORT_BODY}"""
+
+CLEAN_REPLY_REPORT_SQL = f"""WITH {_q.ANCHOR_IDS},
+raw_replies AS (SELECT t.conversation_id AS anchor_id, t.id AS reply_id, t.tweet AS text
+                FROM tweets t JOIN anchor_ids a ON t.conversation_id = a.anchor_id),
+stripped AS (SELECT anchor_id, reply_id, {_CLEANED} AS text FROM raw_replies WHERE text IS NOT NULL),
+replies AS (SELECT * FROM stripped WHERE length(trim(text, ' ')) >= 10),
+{_REPORT_BODY}"""
+
+YEARLY_REPORT_SUMMARY_SQL = f"""WITH report AS ({REPLY_SENTIMENT_REPORT_SQL})
+SELECT CAST(year(date_utc) AS INTEGER) AS year, count(DISTINCT anchor_id) AS anchors,
+       CAST(sum(replies_count) AS BIGINT) AS scraped_replies,
+       CAST(sum(positive) AS BIGINT) AS positive, CAST(sum(negative) AS BIGINT) AS negative
+FROM report GROUP BY 1"""

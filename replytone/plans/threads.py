@@ -199,3 +199,89 @@ def sample_for_review(scored: DataFrame, fraction: float = 0.01, seed: int = 7)
     u = F.pmod(F.xxhash64(F.lit(seed), "reply_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
     stratum = F.when(F.size("labels") == 0, F.lit("none")).otherwise(first_label("labels"))
     return scored.where(u < fraction).select("reply_id", "text", stratum.alias("stratum"))
+
+
+# Reference SQL (DuckDB) of what the jobs above return; the tests compare the jobs with it.
+from replytone.plans import sqlparts as _q
+
+_EPOCH_DAY = "(DATE '1970-01-01' + CAST(floor({ms} / 86400000) AS INTEGER))"
+
+REPLY_LANGUAGE_MIX_SQL = f"""
+WITH {_q.ANCHOR_IDS}, {_q.REPLIES}
+SELECT anchor_id, language, count(DISTINCT reply_id) AS replies FROM replies GROUP BY 1, 2"""
+
+TOP_ANCHORS_BY_REPLIES_SQL = f"""
+WITH {_q.ANCHOR_IDS}, {_q.REPLIES}, {_q.CLEAN_ANCHORS},
+years AS (SELECT DISTINCT anchor_id, CAST(year(date_utc) AS INTEGER) AS year FROM clean_anchors),
+per AS (SELECT anchor_id, count(DISTINCT reply_id) AS replies FROM replies GROUP BY 1),
+ranked AS (SELECT y.year, p.anchor_id, p.replies,
+                  row_number() OVER (PARTITION BY y.year ORDER BY p.replies DESC, p.anchor_id) AS rank
+           FROM per p JOIN years y USING (anchor_id))
+SELECT year, CAST(rank AS INTEGER) AS rank, anchor_id, replies FROM ranked WHERE rank <= 10"""
+
+SILENT_ANCHORS_SQL = f"""
+SELECT id AS anchor_id, max(replies_count) AS scraped_replies FROM timeline
+WHERE lower(username) = {_q.FOUNDER_SQL} AND id IS NOT NULL AND date IS DISTINCT FROM 'date'
+GROUP BY id
+HAVING id NOT IN (SELECT conversation_id FROM tweets WHERE conversation_id IS NOT NULL)"""
+
+ANCHOR_REPLY_TIMELINE_SQL = f"""
+WITH {_q.ANCHOR_IDS}, {_q.REPLIES},
+firsts AS (SELECT anchor_id, reply_id, min(created_at) AS first_ms FROM replies GROUP BY 1, 2)
+SELECT anchor_id, {_EPOCH_DAY.format(ms='first_ms')} AS day, count(*) AS replies FROM firsts GROUP BY 1, 2"""
+
+_DELAYS = f"""
+{_q.ANCHOR_IDS}, {_q.REPLIES},
+anchor_ms AS (SELECT id AS anchor_id, min(created_at) AS anchor_ms FROM timeline
+              WHERE lower(username) = {_q.FOUNDER_SQL} AND date IS DISTINCT FROM 'date' GROUP BY id),
+firsts AS (SELECT anchor_id, reply_id, min(created_at) AS first_ms FROM replies GROUP BY 1, 2),
+delays AS (SELECT f.anchor_id, f.reply_id, (f.first_ms - a.anchor_ms) / 60000.0 AS minutes
+           FROM firsts f JOIN anchor_ms a USING (anchor_id))"""
+
+REPLY_DELAY_STATS_SQL = f"""
+WITH {_DELAYS}
+SELECT anchor_id, count(*) AS replies, min(minutes) AS first_minutes, avg(minutes) AS mean_minutes
+FROM delays GROUP BY anchor_id"""
+
+_LABELLED = f"""
+{_q.ANCHOR_IDS}, {_q.REPLIES},
+texts AS (SELECT DISTINCT text FROM replies WHERE text IS NOT NULL),
+{_q.text_labels()},
+lab AS (SELECT r.*, l.labels FROM replies r JOIN text_labels l ON r.text = l.text)"""
+
+_POS = "len(list_filter(labels, lambda x: x = 'positive'))"
+_NEG = "len(list_filter(labels, lambda x: x = 'negative'))"
+
+TOP_REPLIERS_SQL = f"""
+WITH {_LABELLED},
+triples AS (SELECT DISTINCT reply_id, anchor_id, labels, user_id FROM lab),
+per AS (SELECT user_id, count(DISTINCT reply_id) AS replies,
+               CAST(sum({_POS}) AS BIGINT) AS positive, CAST(sum({_NEG}) AS BIGINT) AS negative
+        FROM triples GROUP BY user_id),
+names AS (SELECT user_id, min(username) AS username FROM lab GROUP BY user_id),
+ranked AS (SELECT p.*, n.username, row_number() OVER (ORDER BY p.replies DESC, p.user_id) AS rank
+           FROM per p JOIN names n USING (user_id))
+SELECT CAST(rank AS INTEGER) AS rank, user_id, username, replies, positive, negative
+FROM ranked WHERE rank <= 20"""
+
+SPAM_TEXTS_SQL = f"""
+WITH {_q.ANCHOR_IDS}, {_q.REPLIES}
+SELECT text, count(DISTINCT reply_id) AS reply_ids, count(DISTINCT user_id) AS accounts
+FROM replies WHERE text IS NOT NULL GROUP BY text HAVING count(DISTINCT reply_id) >= 5"""
+
+DAILY_SENTIMENT_SQL = f"""
+WITH {_LABELLED},
+firsts AS (SELECT reply_id, min(created_at) AS first_ms FROM lab GROUP BY reply_id),
+triples AS (SELECT DISTINCT reply_id, anchor_id, labels FROM lab)
+SELECT {_EPOCH_DAY.format(ms='f.first_ms')} AS day, count(DISTINCT t.reply_id) AS replies,
+       CAST(sum({_POS}) AS BIGINT) AS positive, CAST(sum({_NEG}) AS BIGINT) AS negative
+FROM triples t JOIN firsts f USING (reply_id) GROUP BY 1"""
+
+KEYWORD_SENTIMENT_SQL = f"""
+WITH units AS (SELECT DISTINCT search_keyword, id, tweet AS text, strftime({_q.valid_day()}, '%Y-%m') AS month
+               FROM tweets WHERE language = 'en' AND tweet IS NOT NULL AND {_q.valid_day()} IS NOT NULL),
+texts AS (SELECT DISTINCT text FROM units),
+{_q.text_labels()}
+SELECT u.search_keyword, u.month, count(DISTINCT u.id) AS posts,
+       CAST(sum({_POS}) AS BIGINT) AS positive, CAST(sum({_NEG}) AS BIGINT) AS negative
+FROM units u JOIN text_labels l ON u.text = l.text GROUP BY 1, 2"""
