@@ -52,25 +52,33 @@ def negated(ws: Column, i: Column) -> Column:
 
 
 def sentence_score(sentence: Column, weights: Column) -> Column:
-    """Sum of word weights from the ``weights`` map, a weight after a negator counting negated."""
-    ws = words(sentence)
-    signed = F.transform(
-        ws,
-        lambda w, i: F.coalesce(F.try_element_at(weights, w), F.lit(0))
-        * F.when(negated(ws, i), F.lit(-1)).otherwise(F.lit(1)))
-    return F.aggregate(signed, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    """Sum of word weights from the ``weights`` map, a weight after a negator counting negated.
+
+    One left-to-right pass over the words carries the running sum and the
+    previous word, so each sentence is split into words once.
+    """
+    start = F.struct(F.lit(0).cast("bigint").alias("sum"), F.lit("").alias("prev"))
+
+    def step(acc: Column, w: Column) -> Column:
+        weight = F.coalesce(F.try_element_at(weights, w), F.lit(0)).cast("bigint")
+        signed = F.when(acc["prev"].isin(*NEGATORS), -weight).otherwise(weight)
+        return F.struct((acc["sum"] + signed).alias("sum"), w.alias("prev"))
+
+    return F.aggregate(words(sentence), start, step, lambda acc: acc["sum"])
 
 
 def sentence_labels(text: str | Column, weights: Column) -> Column:
     """One lexicon label per sentence of ``text``, in order."""
-    return F.transform(sentences(text), lambda s: sign_label(sentence_score(s, weights)))
+    scores = F.transform(sentences(text), lambda s: sentence_score(s, weights))
+    return F.transform(scores, sign_label)
 
 
 def sentence_annotations(text: str | Column, weights: Column) -> Column:
     """``array<struct<sentence, result>>``: each sentence with its lexicon label."""
-    return F.transform(
-        sentences(text),
-        lambda s: F.struct(s.alias("sentence"), sign_label(sentence_score(s, weights)).alias("result")))
+    scored = F.transform(sentences(text), lambda s: F.struct(s.alias("sentence"),
+                                                             sentence_score(s, weights).alias("score")))
+    return F.transform(scored, lambda x: F.struct(x["sentence"].alias("sentence"),
+                                                  sign_label(x["score"]).alias("result")))
 
 
 def first_label(labels: str | Column) -> Column:

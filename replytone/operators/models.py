@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replytone.functions.labels import NO_LABEL, WORD, sentences
+from replytone.operators.sentiment import Scorer
 
 # The vocabulary is every training word; no frequency cap is applied.
 UNCAPPED_VOCABULARY = (1 << 31) - 1
@@ -88,7 +89,7 @@ def cross_validate_smoothing(spark: SparkSession, examples: DataFrame, fold_col:
                                  "alpha double, accuracy double, chosen boolean")
 
 
-class ModelScorer:
+class ModelScorer(Scorer):
     """Sentence labels from a fitted model; 'na' for a sentence with no training word.
 
     Sentences of each distinct text are exploded, scored by the model and put

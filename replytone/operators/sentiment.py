@@ -19,11 +19,24 @@ from pyspark.sql import functions as F
 from replytone.functions import labels as L
 from replytone.operators.broadcast import broadcast_if_small
 
-# Largest lexicon inlined as a literal map.
-MAX_MAP_ENTRIES = 5_000
+# Largest lexicon inlined as a literal map; map lookups scan keys, so bigger ones are joined.
+MAX_MAP_ENTRIES = 256
 
 
-class LexiconScorer:
+class Scorer:
+    """Something that labels the sentences of a text column."""
+
+    def labels(self, df: DataFrame, text: str = "text", out: str = "labels") -> DataFrame:
+        raise NotImplementedError
+
+    def distinct_labels(self, df: DataFrame, keys: list[str], text: str = "text",
+                        out: str = "labels") -> DataFrame:
+        """Distinct ``(keys..., labels)`` over the rows of ``df`` with non-null text."""
+        rows = df.where(F.col(text).isNotNull()).select(*keys, text)
+        return self.labels(rows, text, out).select(*keys, out).distinct()
+
+
+class LexiconScorer(Scorer):
     """Labels every sentence of a text column with the sign of its summed word weights."""
 
     def __init__(self, lexicon: DataFrame, max_map_entries: int = MAX_MAP_ENTRIES,
@@ -49,6 +62,22 @@ class LexiconScorer:
             return df.withColumn(out, L.sentence_labels(text, self.weights))
         return self._labels_by_join(df, text, out)
 
+    def distinct_labels(self, df: DataFrame, keys: list[str], text: str = "text",
+                        out: str = "labels") -> DataFrame:
+        """Distinct ``(keys..., labels)`` over the rows of ``df`` with non-null text.
+
+        On the map route, rows are grouped by ``keys`` collecting their distinct
+        texts (deduplicated on the map side), each distinct text is scored once,
+        and equal label lists collapse inside the group: one shuffle in total.
+        """
+        if self.weights is None:
+            return super().distinct_labels(df, keys, text, out)
+        weights = self.weights
+        grouped = (df.where(F.col(text).isNotNull()).groupBy(*keys)
+                   .agg(F.collect_set(text).alias("_texts")))
+        scored = F.array_distinct(F.transform("_texts", lambda t: L.sentence_labels(t, weights)))
+        return grouped.select(*keys, F.explode(scored).alias(out))
+
     def annotations(self, df: DataFrame, text: str = "text", out: str = "sentiment") -> DataFrame:
         """Add ``out``: ``array<struct<sentence, result>>`` for each sentence of ``text``."""
         if self.weights is not None:

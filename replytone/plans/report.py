@@ -15,8 +15,6 @@ of all rows) is combined before it reaches any one task.
 
 from __future__ import annotations
 
-from typing import Protocol
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from replytone.functions.times import local_to_utc, utc_date
 from replytone.operators.aggregates import count_sentiment
 from replytone.operators.filters import author_timeline, drop_header_rows, filter_language
 from replytone.operators.joins import join_anchor_counts, join_scores_by_text, semi_join_small
+from replytone.operators.sentiment import Scorer
 
 # The tracked account whose posts are the anchors.
 FOUNDER = "qorvane_lead"
@@ -33,10 +32,6 @@ LOCAL_OFFSET_HOURS = -7
 MIN_REPLY_LENGTH = 10
 
 
-class Scorer(Protocol):
-    def labels(self, df: DataFrame, text: str = "text", out: str = "labels") -> DataFrame: ...
-
-
 def anchor_ids(timeline: DataFrame, account: str = FOUNDER) -> DataFrame:
     """Distinct ids of the account's posts, as ``anchor_id``."""
     posts = drop_header_rows(author_timeline(timeline, account))
@@ -87,8 +82,8 @@ def score_replies(replies: DataFrame, scorer: Scorer) -> DataFrame:
 
 def attach_reply_scores(replies: DataFrame, scorer: Scorer) -> DataFrame:
     """Distinct ``(reply_id, anchor_id, labels)`` triples of replies with non-null text."""
-    labelled = scorer.labels(replies.where(F.col("text").isNotNull()), "text", "labels")
-    return labelled.select("reply_id", "anchor_id", "labels").distinct()
+    return scorer.distinct_labels(replies, ["reply_id", "anchor_id"], "text", "labels").select(
+        "reply_id", "anchor_id", "labels")
 
 
 def count_reply_sentiment(triples: DataFrame) -> DataFrame:
