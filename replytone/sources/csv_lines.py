@@ -84,3 +84,13 @@ def read_raw_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                          F.posexplode(F.split(body, "\n")).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
                     F.regexp_replace("line", r"\r$", "").alias("line")))
+
+
+def cast_post_types(records: DataFrame) -> DataFrame:
+    """Parsed records with the archive's integer fields cast to bigint (null where they do not cast)."""
+    from replytone.schemas import POST_BIGINT_FIELDS
+    out = records
+    for name in POST_BIGINT_FIELDS:
+        if name in out.columns:
+            out = out.withColumn(name, F.col(name).try_cast("bigint"))
+    return out
