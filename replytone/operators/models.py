@@ -2,9 +2,12 @@
 
 Naive Bayes on word presence (Narayanan, Arora and Bhatia, 2013): words are
 the maximal runs of a-z in the lower-cased text, each text is the set of its
-distinct words, and a multinomial model with additive smoothing is fitted on
-that 0/1 vector. Training, cross-validation and scoring are Spark ML jobs; the
-fitted ``PipelineModel`` is saved to and loaded from any path Spark can write.
+distinct tokens, and a multinomial model with additive smoothing is fitted on
+that 0/1 vector. As in that paper, a word directly after 'not', 'no' or
+'never' becomes a separate ``not_<word>`` token (negation handling); the plain
+variant without it is what the smoothing search cross-validates. Training,
+cross-validation and scoring are Spark ML jobs; the fitted ``PipelineModel``
+is saved to and loaded from any path Spark can write.
 """
 
 from __future__ import annotations
@@ -12,39 +15,55 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (CountVectorizer, CountVectorizerModel, IndexToString, RegexTokenizer,
+                                SQLTransformer, StringIndexer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replytone.functions.labels import NO_LABEL, WORD, sentences
+from replytone.functions.labels import NEGATORS, NO_LABEL, WORD, sentences
 from replytone.operators.sentiment import Scorer
 
 # The vocabulary is every training word; no frequency cap is applied.
 UNCAPPED_VOCABULARY = (1 << 31) - 1
 SMOOTHING_GRID = (0.1, 0.5, 1.0, 2.0)
-_MODEL_COLUMNS = ("label_index", "words", "features", "rawPrediction", "probability", "prediction")
+_MODEL_COLUMNS = ("label_index", "words", "tokens", "features", "seen", "rawPrediction", "probability",
+                  "prediction")
+NEGATED_PREFIX = "not_"
+_NEGATORS_SQL = ", ".join(f"'{w}'" for w in NEGATORS)
+MARK_NEGATION = (
+    "SELECT *, transform(words, (w, i) -> IF(i > 0 AND get(words, i - 1) IN (" + _NEGATORS_SQL + "), "
+    f"concat('{NEGATED_PREFIX}', w), w)) AS tokens FROM __THIS__")
+PLAIN_TOKENS = "SELECT *, words AS tokens FROM __THIS__"
 
 
-def _stages(smoothing: float = 1.0):
+def _stages(smoothing: float = 1.0, mark_negation: bool = True):
     # Alphabetical label order makes 'negative' index 0, so exact ties go to 'negative'.
     indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc")
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=WORD, gaps=False,
                                toLowercase=True, minTokenLength=1)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True,
+    marker = SQLTransformer(statement=MARK_NEGATION if mark_negation else PLAIN_TOKENS)
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True,
                                  vocabSize=UNCAPPED_VOCABULARY, minDF=1.0)
     nb = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing,
                     modelType="multinomial")
-    return indexer, tokenizer, vectorizer, nb
+    return indexer, tokenizer, marker, vectorizer, nb
 
 
-def train_sentiment(examples: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit the model on ``(text, label)`` rows; predictions land in ``predicted``."""
-    fitted = Pipeline(stages=list(_stages(smoothing))).fit(examples.select("text", "label"))
+def train_sentiment(examples: DataFrame, smoothing: float = 1.0, mark_negation: bool = True) -> PipelineModel:
+    """Fit the model on ``(text, label)`` rows; predictions land in ``predicted``.
+
+    The fitted pipeline also records the plain training words (``seen``), so
+    a text without any of them can be told apart from a confident one.
+    """
+    fitted = Pipeline(stages=list(_stages(smoothing, mark_negation))).fit(examples.select("text", "label"))
     labels = fitted.stages[0].labels
+    vocabulary = fitted.stages[3].vocabulary
+    plain = sorted({t[len(NEGATED_PREFIX):] if t.startswith(NEGATED_PREFIX) else t for t in vocabulary})
+    seen = CountVectorizerModel.from_vocabulary(plain, inputCol="words", outputCol="seen", binary=True)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel(stages=[*fitted.stages[1:], to_label])
+    return PipelineModel(stages=[*fitted.stages[1:], to_label, seen])
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -60,7 +79,7 @@ def predict(model: PipelineModel, df: DataFrame, text: str = "text") -> DataFram
     """Add ``predicted`` and ``known`` (whether the text has any training word) to ``df``."""
     src = df.withColumnRenamed(text, "text") if text != "text" else df
     out = model.transform(src)
-    known = F.exists(vector_to_array("features"), lambda x: x != 0)
+    known = F.exists(vector_to_array("seen" if "seen" in out.columns else "features"), lambda x: x != 0)
     out = out.withColumn("known", known)
     out = out.drop(*[c for c in _MODEL_COLUMNS if c in out.columns and c not in df.columns])
     return out.withColumnRenamed("text", text) if text != "text" else out
@@ -74,8 +93,8 @@ def cross_validate_smoothing(spark: SparkSession, examples: DataFrame, fold_col:
     a pipeline fitted on the others, vocabulary included, so unseen words are
     ignored.
     """
-    indexer, tokenizer, vectorizer, nb = _stages()
-    pipeline = Pipeline(stages=[indexer, tokenizer, vectorizer, nb])
+    indexer, tokenizer, marker, vectorizer, nb = _stages(mark_negation=False)
+    pipeline = Pipeline(stages=[indexer, tokenizer, marker, vectorizer, nb])
     params = ParamGridBuilder().addGrid(nb.smoothing, list(grid)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction",
                                                   metricName="accuracy")
