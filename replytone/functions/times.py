@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 MS_PER_DAY = 86_400_000
 
 

@@ -68,4 +68,4 @@ def compact_parts(spark: SparkSession, src: str, dst: str, n: int | None = 1, fm
 
 def input_bytes(df: DataFrame) -> int:
     """Size in bytes of the files a scan reads, from the optimizer's statistics."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

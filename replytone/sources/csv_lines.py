@@ -78,12 +78,12 @@ def read_raw_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     one search window each, small enough for one task. A final line break
     does not start another line; a trailing ``\\r`` is removed.
     """
-    files = spark.read.option("wholetext", "true").text(paths)
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    files = spark.read.text(paths, wholetext=True)
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (files.select(F.col("_metadata.file_path").alias("file_name"),
                          F.posexplode(F.split(body, "\n")).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    F.regexp_replace("line", r"\r$", "").alias("line")))
+                    F.regexp_replace("line", r"\r\z", "").alias("line")))
 
 
 def cast_post_types(records: DataFrame) -> DataFrame:

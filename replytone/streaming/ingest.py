@@ -30,10 +30,10 @@ def landed_lines(spark: SparkSession, landing_dir: str, fmt: str = "lines",
     if fmt == "lines":
         return parquet_file_stream(spark, landing_dir, LANDING_LINE_SCHEMA, max_files_per_trigger)
     files = text_file_stream(spark, landing_dir, max_files_per_trigger)
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    F.regexp_replace("line", r"\r$", "").alias("line")))
+                    F.regexp_replace("line", r"\r\z", "").alias("line")))
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
