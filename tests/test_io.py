@@ -103,3 +103,19 @@ def test_compaction_keeps_rows_and_source(spark, scratch):
 def test_partitioned_archive_job(spark):
     out = jobs.write_partitioned_archive(spark, tables("sf0.001"))
     assert out.agg(F.sum("rows")).first()[0] == Tables(spark, tables("sf0.001")).tweets.count()
+
+
+def test_job_sinks(spark, scratch):
+    from replytone.sinks import write_result
+    base = tables("sf0.001")
+    for name in ("reply_sentiment_report", "clean_anchors", "score_replies", "count_reply_sentiment",
+                 "clean_corpus", "ingest_posts"):
+        write_result(name, getattr(jobs, name)(spark, base), f"{scratch}/{name}")
+    parts = [f for f in os.listdir(f"{scratch}/score_replies") if f.startswith("part")]
+    # Round-robin over 400 partitions; a partition left empty writes no file.
+    assert 0 < len(parts) <= 400
+    assert spark.read.csv(f"{scratch}/score_replies").count() == jobs.score_replies(spark, base).count()
+    counts = spark.read.text(f"{scratch}/count_reply_sentiment").collect()
+    ids = [r.value.split(",")[0] for r in counts]
+    assert ids == sorted(ids)
+    assert spark.read.parquet(f"{scratch}/ingest_posts").count() == jobs.ingest_posts(spark, base).count()
