@@ -40,3 +40,19 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
 def partition_sizes(df: DataFrame) -> DataFrame:
     """Rows per partition, to inspect a layout."""
     return df.groupBy(F.spark_partition_id().alias("partition")).count()
+
+
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Spread a small input over the cluster's cores before CPU-heavy row work.
+
+    A scan of few, large splits (a single row group, one text file) would
+    otherwise parse or score every row in one or two tasks. When the input
+    already has at least as many partitions as cores, nothing is added, so a
+    large input keeps its scan partitioning and pays no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * per_core)

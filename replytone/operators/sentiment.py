@@ -35,6 +35,10 @@ class Scorer:
         rows = df.where(F.col(text).isNotNull()).select(*keys, text)
         return self.labels(rows, text, out).select(*keys, out).distinct()
 
+    def label_expr(self, text: Column) -> Column | None:
+        """The labels of ``text`` as one column expression, when the scorer has one."""
+        return None
+
 
 class LexiconScorer(Scorer):
     """Labels every sentence of a text column with the sign of its summed word weights."""
@@ -56,6 +60,9 @@ class LexiconScorer(Scorer):
     def uses_map(self) -> bool:
         return self.weights is not None
 
+    def label_expr(self, text: Column) -> Column | None:
+        return L.sentence_labels(text, self.weights) if self.weights is not None else None
+
     def labels(self, df: DataFrame, text: str = "text", out: str = "labels") -> DataFrame:
         """Add ``out``: one label per sentence of ``text``, in order ([] for null or no sentence)."""
         if self.weights is not None:

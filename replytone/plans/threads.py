@@ -33,11 +33,6 @@ def replies_with_accounts(posts: DataFrame, timeline: DataFrame, account: str =
     return extract_replies(posts, timeline, account, keep=REPLY_COLUMNS)
 
 
-def labelled_triples(replies: DataFrame, scorer: Scorer) -> DataFrame:
-    """Replies with non-null text and their labels (rows kept, for further grouping)."""
-    return scorer.labels(replies.where(F.col("text").isNotNull()), "text", "labels")
-
-
 def reply_language_mix(posts: DataFrame, timeline: DataFrame, account: str = FOUNDER) -> DataFrame:
     """Distinct reply ids per ``(anchor_id, language)``; a null tag is its own group."""
     r = replies_with_accounts(posts, timeline, account)
@@ -124,9 +119,9 @@ def approx_distinct_repliers(posts: DataFrame, timeline: DataFrame, account: str
 def top_repliers(posts: DataFrame, timeline: DataFrame, scorer: Scorer, k: int = 20,
                  account: str = FOUNDER) -> DataFrame:
     """The ``k`` accounts with the most distinct replies, with their label totals."""
-    lab = labelled_triples(replies_with_accounts(posts, timeline, account), scorer)
-    triples = lab.select("reply_id", "anchor_id", "labels", "user_id").distinct()
-    names = lab.groupBy("user_id").agg(F.min("username").alias("username"))
+    replies = replies_with_accounts(posts, timeline, account).where(F.col("text").isNotNull())
+    triples = scorer.distinct_labels(replies, ["reply_id", "anchor_id", "user_id"], "text", "labels")
+    names = replies.groupBy("user_id").agg(F.min("username").alias("username"))
     per_user = (triples.groupBy("user_id")
                 .agg(F.countDistinct("reply_id").alias("replies"),
                      F.sum(count_label("labels", POSITIVE)).alias("positive"),
@@ -146,19 +141,39 @@ def spam_texts(posts: DataFrame, timeline: DataFrame, min_ids: int = 5,
             .where(F.col("reply_ids") >= min_ids))
 
 
+def _label_total(triples: F.Column, label: str) -> F.Column:
+    """Number of ``label`` entries over the ``labels`` of an array of triples."""
+    return F.aggregate(triples, F.lit(0).cast("bigint"), lambda acc, t: acc + count_label(t["labels"], label))
+
+
 def daily_sentiment(posts: DataFrame, timeline: DataFrame, scorer: Scorer,
                     account: str = FOUNDER) -> DataFrame:
-    """Per UTC day of each reply's first creation time: replies and label totals of its triples."""
-    lab = labelled_triples(replies_with_accounts(posts, timeline, account), scorer)
-    per_reply = (lab.groupBy("reply_id")
-                 .agg(F.min("created_at").alias("first_ms"),
-                      F.collect_set(F.struct("anchor_id", "labels")).alias("_t")))
-    pos = F.aggregate("_t", F.lit(0).cast("bigint"), lambda acc, t: acc + count_label(t["labels"], POSITIVE))
-    neg = F.aggregate("_t", F.lit(0).cast("bigint"), lambda acc, t: acc + count_label(t["labels"], NEGATIVE))
-    return (per_reply.select(epoch_ms_date("first_ms").alias("day"), pos.alias("p"), neg.alias("n"))
-            .groupBy("day").agg(F.count(F.lit(1)).alias("replies"),
-                                F.sum("p").cast("bigint").alias("positive"),
-                                F.sum("n").cast("bigint").alias("negative")))
+    """Per UTC day of each reply's first creation time: replies and label totals of its triples.
+
+    Replies are grouped once by id, keeping their first creation time and the
+    distinct ``(anchor, text)`` pairs; each distinct text is scored after the
+    grouping, so repeated copies are never scored twice.
+    """
+    replies = replies_with_accounts(posts, timeline, account).where(F.col("text").isNotNull())
+    per_reply = replies.groupBy("reply_id").agg(
+        F.min("created_at").alias("first_ms"), F.collect_set(F.struct("anchor_id", "text")).alias("_p"))
+    day = epoch_ms_date("first_ms").alias("day")
+    if scorer.label_expr(F.col("text")) is not None:
+        triples = F.array_distinct(F.transform("_p", lambda p: F.struct(
+            p["anchor_id"].alias("anchor_id"), scorer.label_expr(p["text"]).alias("labels"))))
+        per = per_reply.select(day, _label_total(triples, POSITIVE).alias("p"),
+                               _label_total(triples, NEGATIVE).alias("n"))
+        return per.groupBy("day").agg(F.count(F.lit(1)).alias("replies"),
+                                      F.sum("p").cast("bigint").alias("positive"),
+                                      F.sum("n").cast("bigint").alias("negative"))
+    pairs = per_reply.select("reply_id", "first_ms", F.explode("_p").alias("_q")).select(
+        "reply_id", "first_ms", "_q.anchor_id", "_q.text")
+    triples = scorer.labels(pairs, "text", "labels").select("reply_id", "first_ms", "anchor_id",
+                                                            "labels").distinct()
+    return (triples.groupBy(day)
+            .agg(F.countDistinct("reply_id").alias("replies"),
+                 F.sum(count_label("labels", POSITIVE)).cast("bigint").alias("positive"),
+                 F.sum(count_label("labels", NEGATIVE)).cast("bigint").alias("negative")))
 
 
 def keyword_sentiment(posts: DataFrame, scorer: Scorer, lang: str = "en") -> DataFrame:

@@ -18,6 +18,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Text scoring and CSV decoding are CPU-bound per byte: keep small shuffle partitions apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -48,10 +48,14 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
     ``status`` is 'malformed' (not 36 fields), 'header' (fourth field is the
     word 'date'), 'accepted' (language field exactly 'en') or 'other_language'.
+    The count and the decode are evaluated once per line inside a one-row
+    generator, so filters on ``status`` are not rewritten into repeated
+    parsing of the raw line.
     """
+    from replytone.operators.ordering import spread
     n = field_count(line)
-    staged = lines.withColumn("fields", n).withColumn(
-        "rec", F.when(F.col("fields") == N_POST_FIELDS, decode_fields(line)))
+    once = F.struct(n.alias("fields"), F.when(n == N_POST_FIELDS, decode_fields(line)).alias("rec"))
+    staged = spread(lines).select("*", F.inline(F.array(once)))
     status = (F.when(F.col("fields") != N_POST_FIELDS, F.lit(MALFORMED))
               .when(F.col("rec.date").eqNullSafe("date"), F.lit(HEADER))
               .when(F.col("rec.language") == "en", F.lit(ACCEPTED))
