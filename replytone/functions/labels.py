@@ -95,3 +95,15 @@ def label_polarity(label: str | Column) -> Column:
     """-1 for 'negative', 1 for 'positive', 0 for anything else."""
     lab = _col(label)
     return F.when(lab == NEGATIVE, -1).when(lab == POSITIVE, 1).otherwise(0)
+
+
+def finish_annotations(annotations: str | Column, as_array: bool = True, metadata: bool = False) -> Column:
+    """Annotation structs ``(sentence, result)`` as a string array of results.
+
+    With ``as_array=False`` the annotations become one string, annotations
+    separated by ``@``; with ``metadata=True`` each annotation also carries its
+    sentence, values separated by ``#``.
+    """
+    ann = _col(annotations)
+    parts = F.transform(ann, lambda a: F.concat_ws("#", a["result"], a["sentence"]) if metadata else a["result"])
+    return parts if as_array else F.array_join(parts, "@")

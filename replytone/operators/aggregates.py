@@ -60,3 +60,31 @@ def day_keyword_grid(spark, keywords: Sequence[str], since: str, until: str) ->
     return (spark.range(1)
             .select(F.explode(days).alias("day"))
             .select("day", F.explode(F.array(*[F.lit(k) for k in keywords])).alias("keyword")))
+
+
+def explode_labels(df: DataFrame, col: str = "labels", sep: str = "|") -> DataFrame:
+    """One row per label, 'na' dropped; a row with no label at all gives one '' label.
+
+    ``col`` is an array of labels or a ``sep``-joined string (trailing
+    separators ignored). The '' rows keep label-less replies countable as
+    ``0, 0`` by :func:`count_sentiment` style counts.
+    """
+    from pyspark.sql.types import StringType
+    c = F.col(col)
+    if isinstance(df.schema[col].dataType, StringType):
+        trimmed = F.regexp_replace(c, "(" + _escape(sep) + r")+\z", "")
+        c = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _escape(sep)))
+    rest = [x for x in df.columns if x != col]
+    exploded = df.select(*rest, F.explode_outer(c).alias(col)).withColumn(col, F.coalesce(F.col(col), F.lit("")))
+    return exploded.where(F.col(col) != NO_LABEL)
+
+
+def _escape(sep: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+
+
+def polarity_counts(labels: DataFrame, key: str = "anchor_id", col: str = "labels") -> DataFrame:
+    """Negative and positive counts per key from exploded labels (one row per label)."""
+    from replytone.functions.labels import label_polarity
+    p = label_polarity(col)
+    return labels.groupBy(key).agg(F.count_if(p == 1).alias("positive"), F.count_if(p == -1).alias("negative"))

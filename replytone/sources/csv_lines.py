@@ -98,3 +98,20 @@ def cast_post_types(records: DataFrame) -> DataFrame:
         if name in out.columns:
             out = out.withColumn(name, F.col(name).try_cast("bigint"))
     return out
+
+
+def read_posts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw scraped CSV files as the 36-field post table (plus ``file_name`` and ``line_no``).
+
+    Lines without exactly 36 fields (fragments of multi-line posts, cut-off
+    lines) and header lines anywhere in a file are dropped.
+    """
+    return parse_records(read_raw_lines(spark, paths))
+
+
+def union_archives(*archives: DataFrame) -> DataFrame:
+    """All rows of overlapping archives (``UNION ALL`` by column name); duplicates stay for dedup."""
+    out = archives[0]
+    for df in archives[1:]:
+        out = out.unionByName(df)
+    return out
