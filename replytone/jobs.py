@@ -274,6 +274,18 @@ def top_repliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TH.top_repliers(t.tweets, t.timeline, _lexicon(t))
 
 
+def reply_sentiment_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reply label totals per founder post and hour since posting."""
+    t = Tables(spark, tables_dir)
+    return TH.reply_sentiment_decay(t.tweets, t.timeline, _lexicon(t))
+
+
+def account_tone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per replying account: replies, anchors answered and the positive share of its sentences."""
+    t = Tables(spark, tables_dir)
+    return TH.account_tone_profile(t.tweets, t.timeline, _lexicon(t))
+
+
 def spam_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reply texts posted under many distinct ids."""
     t = Tables(spark, tables_dir)

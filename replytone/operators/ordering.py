@@ -37,6 +37,13 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
+def rebalance_at_least(df: DataFrame, n: int) -> DataFrame:
+    """Spread rows over at least ``n`` partitions; an input with more keeps its partitioning."""
+    if df.isStreaming or df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
+
+
 def partition_sizes(df: DataFrame) -> DataFrame:
     """Rows per partition, to inspect a layout."""
     return df.groupBy(F.spark_partition_id().alias("partition")).count()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from replytone.functions.labels import NEGATIVE, NO_LABEL, POSITIVE, first_label
 from replytone.functions.text import clean_document, normalized_tokens, tokens
-from replytone.operators.ordering import rebalance
+from replytone.operators.ordering import rebalance_at_least
 from replytone.plans.report import Scorer
 
 SCORING_PARTITIONS = 128
@@ -22,8 +22,12 @@ SCORING_PARTITIONS = 128
 
 def document_labels(docs: DataFrame, scorer: Scorer, body: str = "body",
                     partitions: int | None = SCORING_PARTITIONS) -> DataFrame:
-    """Add ``sentiment``: the first sentence label of the cleaned body, '' for none."""
-    src = rebalance(docs, partitions) if partitions else docs
+    """Add ``sentiment``: the first sentence label of the cleaned body, '' for none.
+
+    Bodies are spread over at least ``partitions`` partitions before scoring;
+    a larger input keeps its own partitioning and pays no shuffle.
+    """
+    src = rebalance_at_least(docs, partitions) if partitions else docs
     cleaned = src.withColumn("_doc", clean_document(F.coalesce(F.col(body), F.lit(""))))
     return scorer.labels(cleaned, "_doc", "_labels").withColumn(
         "sentiment", first_label("_labels")).drop("_doc", "_labels")

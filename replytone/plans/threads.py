@@ -132,6 +132,47 @@ def top_repliers(posts: DataFrame, timeline: DataFrame, scorer: Scorer, k: int =
                        F.col("positive").cast("bigint"), F.col("negative").cast("bigint"))
 
 
+def reply_sentiment_decay(posts: DataFrame, timeline: DataFrame, scorer: Scorer,
+                          account: str = FOUNDER) -> DataFrame:
+    """Per anchor and whole hour since it was posted: distinct replies and their label totals.
+
+    A reply's hour is ``floor((first reply time - first anchor time) / 1 h)``
+    over its earliest copy (negative when the reply was stamped earlier).
+    Labels count over distinct ``(reply, anchor, labels)`` triples.
+    """
+    replies = replies_with_accounts(posts, timeline, account).where(F.col("text").isNotNull())
+    triples = scorer.distinct_labels(replies, ["reply_id", "anchor_id"], "text", "labels")
+    firsts = _first_seen(replies)
+    anchor_ms = (drop_header_rows(author_timeline(timeline, account))
+                 .groupBy(F.col("id").alias("anchor_id")).agg(F.min("created_at").alias("anchor_ms")))
+    timed = (triples.join(firsts, ["anchor_id", "reply_id"])
+             .join(broadcast_if_small(anchor_ms), "anchor_id"))
+    hour = F.floor((F.col("first_ms") - F.col("anchor_ms")) / F.lit(3_600_000)).cast("bigint")
+    return (timed.groupBy("anchor_id", hour.alias("hour"))
+            .agg(F.countDistinct("reply_id").alias("replies"),
+                 F.sum(count_label("labels", POSITIVE)).cast("bigint").alias("positive"),
+                 F.sum(count_label("labels", NEGATIVE)).cast("bigint").alias("negative")))
+
+
+def account_tone_profile(posts: DataFrame, timeline: DataFrame, scorer: Scorer,
+                         account: str = FOUNDER) -> DataFrame:
+    """Per replying account: replies, anchors answered, labelled sentences and the positive share.
+
+    ``positive_share`` is positive / (positive + negative), null for an
+    account without any polar sentence.
+    """
+    replies = replies_with_accounts(posts, timeline, account).where(F.col("text").isNotNull())
+    triples = scorer.distinct_labels(replies, ["reply_id", "anchor_id", "user_id"], "text", "labels")
+    per = (triples.groupBy("user_id")
+           .agg(F.countDistinct("reply_id").alias("replies"), F.countDistinct("anchor_id").alias("anchors"),
+                F.sum(F.size("labels")).cast("bigint").alias("sentences"),
+                F.sum(count_label("labels", POSITIVE)).cast("bigint").alias("positive"),
+                F.sum(count_label("labels", NEGATIVE)).cast("bigint").alias("negative")))
+    polar = F.col("positive") + F.col("negative")
+    return per.withColumn("positive_share",
+                          F.when(polar > 0, F.col("positive") / polar).cast("double"))
+
+
 def spam_texts(posts: DataFrame, timeline: DataFrame, min_ids: int = 5,
                account: str = FOUNDER) -> DataFrame:
     """Reply texts carried by at least ``min_ids`` distinct reply ids, with their accounts."""
@@ -292,6 +333,27 @@ SELECT {_EPOCH_DAY.format(ms='f.first_ms')} AS day, count(DISTINCT t.reply_id) A
        CAST(sum({_POS}) AS BIGINT) AS positive, CAST(sum({_NEG}) AS BIGINT) AS negative
 FROM triples t JOIN firsts f USING (reply_id) GROUP BY 1"""
 
+REPLY_SENTIMENT_DECAY_SQL = f"""
+WITH {_LABELLED},
+triples AS (SELECT DISTINCT reply_id, anchor_id, labels FROM lab),
+firsts AS (SELECT anchor_id, reply_id, min(created_at) AS first_ms FROM lab GROUP BY 1, 2),
+anchor_ms AS (SELECT id AS anchor_id, min(created_at) AS anchor_ms FROM timeline
+              WHERE lower(username) = {_q.FOUNDER_SQL} AND date IS DISTINCT FROM 'date' GROUP BY id)
+SELECT t.anchor_id, CAST(floor((f.first_ms - a.anchor_ms) / 3600000) AS BIGINT) AS hour,
+       count(DISTINCT t.reply_id) AS replies,
+       CAST(sum({_POS}) AS BIGINT) AS positive, CAST(sum({_NEG}) AS BIGINT) AS negative
+FROM triples t JOIN firsts f USING (anchor_id, reply_id) JOIN anchor_ms a USING (anchor_id)
+GROUP BY 1, 2"""
+
+ACCOUNT_TONE_PROFILE_SQL = f"""
+WITH {_LABELLED},
+triples AS (SELECT DISTINCT reply_id, anchor_id, user_id, labels FROM lab),
+per AS (SELECT user_id, count(DISTINCT reply_id) AS replies, count(DISTINCT anchor_id) AS anchors,
+               CAST(sum(len(labels)) AS BIGINT) AS sentences,
+               CAST(sum({_POS}) AS BIGINT) AS positive, CAST(sum({_NEG}) AS BIGINT) AS negative
+        FROM triples GROUP BY user_id)
+SELECT *, CASE WHEN positive + negative > 0 THEN positive / (positive + negative) END AS positive_share FROM per"""
+
 KEYWORD_SENTIMENT_SQL = f"""
 WITH units AS (SELECT DISTINCT search_keyword, id, tweet AS text, strftime({_q.valid_day()}, '%Y-%m') AS month
                FROM tweets WHERE language = 'en' AND tweet IS NOT NULL AND {_q.valid_day()} IS NOT NULL),

@@ -16,7 +16,7 @@ BATCH_JOBS = [
     "collection_gaps", "scrape_resume_points", "duplicate_scrape_audit", "count_drift", "thread_sizes",
     "top_posters", "day_window_counts", "stage_row_counts", "reply_language_mix", "top_anchors_by_replies",
     "silent_anchors", "anchor_reply_timeline", "reply_delay_stats", "approx_reply_delay_quantiles",
-    "approx_distinct_repliers", "approx_top_terms", "top_repliers", "spam_texts", "daily_sentiment",
+    "approx_distinct_repliers", "approx_top_terms", "top_repliers", "spam_texts", "reply_sentiment_decay", "account_tone_profile", "daily_sentiment",
     "keyword_sentiment", "sample_replies_for_review", "document_sentiment", "answer_sentiment",
     "answer_thread_sentiment", "question_sentiment_by_month", "tokenize_text", "normalize_tokens",
 ]
