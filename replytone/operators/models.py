@@ -67,7 +67,8 @@ def train_sentiment(examples: DataFrame, smoothing: float = 1.0, mark_negation:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save to a new ``path``; an existing path is an error, never replaced."""
+    model.write().save(path)
     return path
 
 

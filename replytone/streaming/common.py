@@ -38,17 +38,29 @@ def text_file_stream(spark: SparkSession, folder: str,
     return reader.load(folder).select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
-def overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that replaces the table at ``path`` with each complete result.
+def append_changes(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink appending each batch's changed rows, tagged with the batch id.
 
-    Rewriting the whole (small) result is idempotent, so a batch replayed
-    after a failure leaves the same table.
+    Nothing is ever removed: the table is a change log, and the current value
+    of a key is its row from the latest batch (:func:`latest_values`). A batch
+    replayed after a failure appends identical rows under the same id, so
+    reading stays exact.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        from pyspark.sql import functions as F
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
     return sink
 
 
+def latest_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current value per key of a change-log table written by :func:`append_changes`."""
+    from pyspark.sql import functions as F
+    changes = spark.read.parquet(path)
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def run_available(query: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to drain its input and stop; re-raise its failure."""
     query.awaitTermination(timeout_s)

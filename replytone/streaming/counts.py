@@ -3,8 +3,10 @@
 Archive files arrive in a folder as Parquet, each search file whole. Both
 jobs deduplicate in streaming state (RocksDB), so a post or reply seen again
 in a later file adds nothing, and no watermark is used: a file arriving
-arbitrarily late still counts. The running result is rewritten to a table
-after each micro-batch; the checkpoint makes a restart resume exactly.
+arbitrarily late still counts. Each micro-batch appends the keys whose counts
+changed to a change-log table (nothing is rewritten or removed), and the
+current counts are the latest row per key; the checkpoint makes a restart
+resume exactly.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ from pyspark.sql.types import StructType
 from replytone.functions.times import valid_date
 from replytone.operators.aggregates import count_sentiment
 from replytone.plans.report import FOUNDER, Scorer, extract_replies
-from replytone.streaming.common import overwrite_table, parquet_file_stream, run_available, use_rocksdb_state
+from replytone.streaming.common import (append_changes, latest_values, parquet_file_stream, run_available,
+                                        use_rocksdb_state)
 
 
 def _start(counts: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(overwrite_table(table_dir))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(append_changes(table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -45,7 +48,7 @@ def stream_reply_counts(spark: SparkSession, archive_dir: str, schema: StructTyp
     """Fold every unseen archive file into the counts, then return the counts table."""
     run_available(start_reply_counts(spark, archive_dir, schema, timeline, scorer, table_dir,
                                      checkpoint_dir, account, max_files_per_trigger))
-    return spark.read.parquet(table_dir)
+    return latest_values(spark, table_dir, ["anchor_id"])
 
 
 def start_keyword_volume(spark: SparkSession, archive_dir: str, schema: StructType, table_dir: str,
@@ -65,4 +68,4 @@ def stream_keyword_volume(spark: SparkSession, archive_dir: str, schema: StructT
     """Fold every unseen archive file into the daily volume, then return the volume table."""
     run_available(start_keyword_volume(spark, archive_dir, schema, table_dir, checkpoint_dir,
                                        max_files_per_trigger))
-    return spark.read.parquet(table_dir)
+    return latest_values(spark, table_dir, ["day", "search_keyword"])

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from replytone.plans.ingest import audit_ingest
 from replytone.schemas import LANDING_LINE_SCHEMA
 from replytone.sources.csv_lines import parse_records
-from replytone.streaming.common import (overwrite_table, parquet_file_stream, run_available,
+from replytone.streaming.common import (append_changes, latest_values, parquet_file_stream, run_available,
                                         text_file_stream, use_rocksdb_state)
 
 
@@ -57,10 +57,10 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, table_dir: str, ch
 def start_ingest_audit(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                        fmt: str = "lines", max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Start keeping line counts per ``(status, language)`` up to date in ``table_dir``."""
+    """Start keeping line counts per ``(status, language)`` up to date in the change log ``table_dir``."""
     use_rocksdb_state(spark)
     counts = audit_ingest(landed_lines(spark, landing_dir, fmt, max_files_per_trigger))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(overwrite_table(table_dir))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(append_changes(table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -71,4 +71,4 @@ def stream_ingest_audit(spark: SparkSession, landing_dir: str, table_dir: str, c
     """Update the audit counts with every unseen landed file, then return the counts table."""
     run_available(start_ingest_audit(spark, landing_dir, table_dir, checkpoint_dir, fmt,
                                      max_files_per_trigger))
-    return spark.read.parquet(table_dir)
+    return latest_values(spark, table_dir, ["status", "language"])
