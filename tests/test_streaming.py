@@ -91,3 +91,14 @@ def test_stream_keyword_volume_counts_late_files(spark, scratch):
     batch = (tweets.select(valid_date("date").alias("day"), "search_keyword", "id").where(F.col("day").isNotNull())
              .groupBy("day", "search_keyword").agg(F.countDistinct("id").alias("posts")))
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_change_log_reads_latest_and_tolerates_replays(spark, scratch):
+    from replytone.streaming.common import append_changes, latest_values
+    sink = append_changes(f"{scratch}/log")
+    sink(spark.createDataFrame([(1, 2, 0), (2, 1, 1)], "anchor_id bigint, positive bigint, negative bigint"), 0)
+    batch1 = spark.createDataFrame([(1, 5, 1)], "anchor_id bigint, positive bigint, negative bigint")
+    sink(batch1, 1)
+    sink(batch1, 1)  # a replay of the same batch after a failure
+    got = sorted(tuple(r) for r in latest_values(spark, f"{scratch}/log", ["anchor_id"]).collect())
+    assert got == [(1, 5, 1), (2, 1, 1)]
