@@ -19,6 +19,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Texts with fewer words are not compared with their language.
 MIN_COMPARED_WORDS = 100
+# A language with fewer texts has no reference; its texts are judged by the basic rules alone.
+MIN_REFERENCE_TEXTS = 20
 MAX_CHARACTER_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.3
 
@@ -146,13 +148,21 @@ def judge(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counts = text_counts(texts, id_col, text_col, lang_col)
     failed = (F.col("n_words") < MIN_WORDS) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
-    # Dealt out once; the references and the verdicts both read what arrives.
-    counts = counts.withColumn("base_failed", failed).repartition("id", "n_words", "word_chars")
+    # Dealt out once: the references and the verdicts both read all that arrives. Columns that
+    # only one of them needs would make Spark count every text twice, so counts are an array.
+    numbers = [c for c in counts.columns if c not in ("id", "lang")]
+    dealt = counts.select("id", "lang", F.array(*numbers, failed.cast("long")).alias("numbers"))
+    dealt = dealt.repartition("id", "numbers")
+    numbers.append("base_failed")
+    number = {c: F.col("numbers")[i] for i, c in enumerate(numbers)}
     columns = _CLASSES + _WORD_COUNTS
     # One row for each language of COMMON_WORDS and one for the rest: small at any scale.
-    references = counts.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(
-        *[F.sum(c).alias("all_" + c) for c in columns])
-    judged = counts.join(F.broadcast(references), F.col("lang") == F.col("of"), "left").withColumns({
+    references = dealt.groupBy(F.col("lang").alias("of")).agg(
+        F.count("id").alias("texts"),
+        *[F.sum(F.when(number["base_failed"] == 0, number[c])).alias("all_" + c) for c in columns])
+    judged = dealt.join(F.broadcast(references.where(F.col("texts") >= MIN_REFERENCE_TEXTS)), F.col("lang").eqNullSafe(F.col("of")), "left")
+    judged = judged.select("*", *[n.alias(c) for c, n in number.items()])
+    judged = judged.withColumn("base_failed", F.col("base_failed") == 1).withColumns({
         "character_distance": _distance(_CLASSES, "all_"), "word_distance": _distance(_WORD_COUNTS, "all_")})
     far = (F.col("n_words") >= MIN_COMPARED_WORDS) & (
         (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE))
