@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replytone.llm import packing, quality_model, quality_rules, token_counts
+from replytone.llm import packing, quality_model, quality_rules, token_counts, top_scores, warc
 from replytone.llm.tokenizing import default_tokenizer
+from replytone.session import run_folder
 from replytone.sources.tables import read_table
 
 # Scores from this on count as good; one in seven labelled texts is bad.
@@ -53,3 +54,17 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind each verdict."""
     return quality_rules.judge(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return top_scores.top_k(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files in the shared folder, and list the records read back."""
+    folder = run_folder(spark, "warc")
+    warc.write(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

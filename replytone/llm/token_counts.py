@@ -53,13 +53,14 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     later = Window.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
     parts = sized.groupBy("part").agg(F.sum("n_docs").alias("d"), F.sum("tokens").alias("t"))
     parts = parts.select(
-        "part", F.coalesce(F.sum("d").over(later), F.lit(0)).alias("later_docs"),
+        F.col("part").alias("of"), F.coalesce(F.sum("d").over(later), F.lit(0)).alias("later_docs"),
         F.coalesce(F.sum("t").over(later), F.lit(0)).alias("later_tokens"),
         F.sum("d").over(Window.partitionBy()).alias("all_docs"),
         F.sum("t").over(Window.partitionBy()).alias("all_tokens"))
     longer = Window.partitionBy("part").orderBy(F.desc("n_tokens")).rowsBetween(
         Window.unboundedPreceding, -1)
-    summed = (sized.join(parts, "part")
+    # Null-safe, since a filter for nulls on one side alone would encode the texts twice.
+    summed = (sized.join(F.broadcast(parts), F.col("part").eqNullSafe(F.col("of")))
               .withColumn("docs_longer", F.col("later_docs") + F.coalesce(
                   F.sum("n_docs").over(longer), F.lit(0)))
               .withColumn("tokens_longer", F.col("later_tokens") + F.coalesce(
