@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replytone.llm import packing, quality_model, quality_rules, token_counts, top_scores, warc
+from replytone.llm import near_duplicates, packing, quality_model, quality_rules, token_counts, top_scores, warc
 from replytone.llm.tokenizing import default_tokenizer
 from replytone.session import run_folder
 from replytone.sources.tables import read_table
@@ -68,3 +68,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write(read_table(spark, tables_dir, "pages"), folder)
     return warc.read(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are copies or near copies of each other, and which of each group to keep."""
+    return near_duplicates.group(read_table(spark, tables_dir, "documents"))
