@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replytone.llm import near_duplicates, packing, quality_model, quality_rules, token_counts, top_scores, warc
+from replytone.llm import near_duplicates, packing, quality_model, quality_rules, repeated_spans, token_counts, top_scores, warc
 from replytone.llm.tokenizing import default_tokenizer
 from replytone.session import run_folder
 from replytone.sources.tables import read_table
@@ -73,3 +73,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are copies or near copies of each other, and which of each group to keep."""
     return near_duplicates.group(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_span_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere."""
+    removed = repeated_spans.remove(read_table(spark, tables_dir, "documents"))
+    return removed.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -215,5 +215,6 @@ def drop_copies(texts: DataFrame, threshold: float = MIN_SIMILARITY, id_col: str
                 text_col: str = "text") -> DataFrame:
     """One row of each group of near-duplicates, that with the smallest id, in all its columns."""
     kept = _first_copies(written(_grouped(texts, threshold, id_col, text_col), "groups"))
-    rows = texts.select(F.xxhash64(id_col, text_col).alias("key"), F.struct("*").alias("whole"))
-    return kept.select("key").distinct().join(rows, "key").dropDuplicates(["key"]).select("whole.*")
+    keyed = texts.withColumn("_copy_key", F.xxhash64(id_col, text_col))
+    kept = kept.select(F.col("key").alias("_copy_key"))
+    return keyed.join(kept, "_copy_key", "left_semi").dropDuplicates(["_copy_key"]).drop("_copy_key")

@@ -125,17 +125,20 @@ def text_counts(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         _covered(F.col("positions")).alias("n_repeat_words"), *common, uncommon.alias("uncommon"))
 
 
-def _distance(counts: tuple[str, ...], reference: str) -> Column:
-    """Jensen-Shannon distance between a row's counts and those in the columns of its reference."""
-    total = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
-    expected = sum((F.col(reference + c) for c in counts[1:]), F.col(reference + counts[0]))
-    terms = F.lit(0.0)
-    for c in counts:
-        p, q = F.col(c) / F.greatest(total, F.lit(1)), F.col(reference + c) / F.greatest(expected, F.lit(1))
-        middle = (p + q) / 2
-        for share in (p, q):
-            terms += F.when(share > 0, share * F.log2(share / F.greatest(middle, F.lit(1e-300)))).otherwise(0.0)
-    return F.sqrt(F.greatest(terms / 2, F.lit(0.0)))
+def _shares(counts: Column) -> Column:
+    total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
+    return _let(total, lambda t: F.transform(counts, lambda c: c / F.greatest(t, F.lit(1.0))))
+
+
+def _distance(counts: Column, expected: Column) -> Column:
+    """Jensen-Shannon distance between two arrays of counts; null if one is."""
+    def term(p: Column, q: Column) -> Column:
+        def part(share):
+            return F.when(share > 0, share * F.log2(share * 2 / (p + q))).otherwise(F.lit(0.0))
+        return part(p) + part(q)
+
+    terms = F.zip_with(_shares(counts), _shares(expected), term)
+    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
 def judge(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -162,11 +165,17 @@ def judge(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         *[F.sum(F.when(number["base_failed"] == 0, number[c])).alias("all_" + c) for c in columns])
     judged = dealt.join(F.broadcast(references.where(F.col("texts") >= MIN_REFERENCE_TEXTS)), F.col("lang").eqNullSafe(F.col("of")), "left")
     judged = judged.select("*", *[n.alias(c) for c, n in number.items()])
-    judged = judged.withColumn("base_failed", F.col("base_failed") == 1).withColumns({
-        "character_distance": _distance(_CLASSES, "all_"), "word_distance": _distance(_WORD_COUNTS, "all_")})
+    judged = judged.withColumn("base_failed", F.col("base_failed") == 1)
+
+    def between(columns: tuple[str, ...]) -> Column:
+        return _distance(F.array(*columns), F.array(*["all_" + c for c in columns]))
+
+    judged = _once(
+        judged, "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        character_distance=between(_CLASSES), word_distance=between(_WORD_COUNTS))
     far = (F.col("n_words") >= MIN_COMPARED_WORDS) & (
         (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE))
-    return judged.select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
-        "character_distance", "word_distance")
+    verdict = ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))
+    numbers = [c for c in judged.columns if c != "id"]
+    judged = _once(judged, "id", *numbers, kept=verdict)
+    return judged.select(F.col("id").alias(id_col), *numbers[:6], "kept", *numbers[6:])
