@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replytone.llm import near_duplicates, packing, quality_model, quality_rules, repeated_spans, token_counts, top_scores, warc
+from replytone.llm import (
+    language_model, near_duplicates, packing, quality_model, quality_rules, repeated_spans, token_counts,
+    top_scores, warc)
 from replytone.llm.tokenizing import default_tokenizer
 from replytone.session import run_folder
 from replytone.sources.tables import read_table
@@ -81,3 +83,10 @@ def repeated_span_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return removed.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each document is predicted by models that never saw fold 2 of 7."""
+    scored = language_model.score(read_table(spark, tables_dir, "documents"), remainder("doc_id", 7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
