@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replytone.llm import (
-    language_model, near_duplicates, packing, quality_model, quality_rules, repeated_spans, token_counts,
-    top_scores, warc)
+    language_model, near_duplicates, packing, pieces, quality_model, quality_rules, repeated_spans,
+    token_counts, top_scores, warc)
 from replytone.llm.tokenizing import default_tokenizer
 from replytone.session import run_folder
 from replytone.sources.tables import read_table
@@ -90,3 +92,10 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score(read_table(spark, tables_dir, "documents"), remainder("doc_id", 7) != 2)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of each document, and the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], pieces.PIECE_FILE)
+    encoded = pieces.encode(read_table(spark, tables_dir, "documents"), model)
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "decoded")

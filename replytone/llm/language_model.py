@@ -26,6 +26,8 @@ BLOCK_BYTES = 64 << 20
 
 # Bytes that UTF-8 never uses stand for what precedes a text and for its end.
 _BEFORE, _END = 0xFE, 0xFF
+# A count and the number of its block share a column.
+_BLOCK_BITS = 24
 _SYMBOLS = 255  # all byte values but _BEFORE can follow a context
 # Words have the top bit set, byte strings haven't.
 _WORD = np.uint64(1 << 63)
@@ -165,8 +167,7 @@ def _count(key, table):
             counts.append(np.bincount(which, learn[owner], len(distinct)))
     items, which = np.unique(np.concatenate(found), return_inverse=True)
     n = np.bincount(which, np.concatenate(counts), len(items)).astype(np.int64)
-    block = np.full(len(items), key[0].as_py(), np.int32)
-    return pa.table({"block": block, "item": items.view(np.int64), "n": n})
+    return pa.table({"item": items.view(np.int64), "place": n << _BLOCK_BITS | key[0].as_py()})
 
 
 def _score(key, table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -210,8 +211,11 @@ def score(texts: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     # Moved once: counting and scoring read the same blocks.
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(
         max(blocks, texts.sparkSession.sparkContext.defaultParallelism), "block")
-    asked = dealt.groupBy("block").applyInArrow(_count, "block int, item long, n long")
-    counts = asked.groupBy("item").agg(F.sum("n").alias("n"))
+    # All that follows reads the same rows after they are moved once. For that, each use needs both
+    # columns, and what tells strings from words is an aggregate, which no filter gets past.
+    asked = dealt.groupBy("block").applyInArrow(_count, "item long, place long").repartition("item")
+    counts = asked.groupBy("item").agg(
+        F.sum(F.shiftright("place", _BLOCK_BITS)).alias("n"), F.max("item").alias("kind"))
 
     def answer(key, table):
         strings, n = table.column("item").to_numpy(), table.column("n").to_numpy()
@@ -219,14 +223,16 @@ def score(texts: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
 
     # Groups share the two bytes before the last, which most of the strings of a language spread over.
     before = F.shiftright("item", 8).bitwiseAND(F.lit(0xFFFF))
-    scored = counts.where("item >= 0").groupBy(before.alias("before")).applyInArrow(answer, "item long, value double")
-    known = counts.where("item < 0").select("item", F.col("n").cast("double").alias("value"))
-    answers = asked.select("block", "item").join(scored.union(known), "item").select("block", "item", "value")
+    scored = counts.where("kind >= 0").groupBy(before.alias("before")).applyInArrow(answer, "item long, value double")
+    known = counts.where("kind < 0").select("item", F.col("n").cast("double").alias("value"))
+    block = F.col("place").bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1)).cast("int")
+    answers = asked.join(
+        scored.union(known).withColumnRenamed("item", "of"), F.col("item").eqNullSafe(F.col("of"))).select(block.alias("block"), "item", "value")
 
     kind = rows.schema["id"].dataType.simpleString()
     found = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score, f"id {kind}, learn boolean, n_tokens long, n_known long, log_counts double, score double")
-    totals = counts.where("item < 0").agg(
+    totals = counts.where("kind < 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"),
         F.count(F.when(F.col("n") > 0, 1)).alias("distinct_tokens")).withColumn("all", F.lit(1))
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.col("train_tokens") + F.col("distinct_tokens") + 1)

@@ -170,11 +170,12 @@ def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) ->
         else:
             placed = members.join(links.select(F.col("a").alias("key"), F.col("b").alias("part")), "key", "left")
             placed = placed.withColumn("part", F.coalesce("part", "key"))
-        # In each bucket that holds unconnected texts, one leader, and those not connected to it.
-        leaders = placed.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key", "part")).alias("leader"),
-            (F.min("part") < F.max("part")).alias("split")).where("split").select(
-            "bucket", F.col("leader.key").alias("b"), F.col("leader.part").alias("of"))
+        # In buckets that hold unconnected texts, one leader out of the largest part: few are left to compare.
+        parts = placed.groupBy("bucket", "part").agg(
+            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key")).alias("first"))
+        leaders = parts.groupBy("bucket").agg(
+            F.max(F.struct("n", "first", "part")).alias("leader"), F.count("*").alias("parts")).where(
+            "parts > 1").select("bucket", F.col("leader.first.key").alias("b"), F.col("leader.part").alias("of"))
         pairs = placed.join(leaders, "bucket").where("part <> of").select(
             F.col("key").alias("a"), "b").distinct()
         found = checkpointed(_similar(pairs, candidates, threshold))
