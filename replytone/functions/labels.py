@@ -52,7 +52,9 @@ def negated(ws: Column, i: Column) -> Column:
 
 
 def sentence_score(sentence: Column, weights: Column) -> Column:
-    """Sum of word weights from the ``weights`` map, a weight after a negator counting negated.
+    """Sum of word weights, a weight after a negator counting negated.
+
+    ``weights`` is an array of small maps; a word is in the one that its CRC-32 picks.
 
     One left-to-right pass over the words carries the running sum and the
     previous word, so each sentence is split into words once.
@@ -60,7 +62,8 @@ def sentence_score(sentence: Column, weights: Column) -> Column:
     start = F.struct(F.lit(0).cast("bigint").alias("sum"), F.lit("").alias("prev"))
 
     def step(acc: Column, w: Column) -> Column:
-        weight = F.coalesce(F.try_element_at(weights, w), F.lit(0)).cast("bigint")
+        small = F.get(weights, (F.crc32(w) % F.size(weights)).cast("int"))
+        weight = F.coalesce(F.try_element_at(small, w), F.lit(0)).cast("bigint")
         signed = F.when(acc["prev"].isin(*NEGATORS), -weight).otherwise(weight)
         return F.struct((acc["sum"] + signed).alias("sum"), w.alias("prev"))
 

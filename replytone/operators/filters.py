@@ -48,6 +48,8 @@ def search_keywords(df: DataFrame, keywords: Iterable[str], since: str, until: s
     in_range = (day >= F.lit(since).cast("date")) & (day < F.lit(until).cast("date"))
     lowered = F.lower(F.col(text_col))
     hits = F.filter(F.array(*[F.lit(k) for k in kws]), lambda k: F.contains(lowered, k))
+    # The same range as text, which a Parquet scan can use to skip row groups.
+    in_range &= (F.col(date_col) >= since) & (F.col(date_col) < until)
     return (df.where(in_range & F.col(text_col).isNotNull())
               .select(F.explode(hits).alias("keyword"), *df.columns))
 

@@ -3,7 +3,7 @@
 Two physical routes give the same labels:
 
 * **map route** (default): the lexicon is read once, provably bounded by a
-  row limit, and becomes a literal ``map<string,int>`` in the plan. Scoring is
+  row limit, and becomes a literal array of small maps in the plan. Scoring is
   then a narrow expression evaluated where the rows already are: no shuffle,
   no Python.
 * **join route**: for a lexicon above the bound, sentences and words are
@@ -13,14 +13,27 @@ Two physical routes give the same labels:
 
 from __future__ import annotations
 
+import json
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replytone.functions import labels as L
 from replytone.operators.broadcast import broadcast_if_small
 
-# Largest lexicon inlined as a literal map; map lookups scan keys, so bigger ones are joined.
-MAX_MAP_ENTRIES = 256
+# Largest lexicon that becomes part of the plan, at some tens of bytes a word.
+MAX_MAP_ENTRIES = 50_000
+# Map lookups scan the keys, so a word is looked up in one of many maps of about this size.
+_WORDS_PER_MAP = 4
+
+
+def _hashed_maps(weights: dict[str, int]) -> Column:
+    """A literal array of maps; the CRC-32 of a word picks its map."""
+    maps: list[dict[str, int]] = [{} for _ in range(len(weights) // _WORDS_PER_MAP + 1)]
+    for word, weight in weights.items():
+        maps[zlib.crc32(word.encode()) % len(maps)][word] = weight
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>")
 
 
 class Scorer:
@@ -45,16 +58,14 @@ class LexiconScorer(Scorer):
 
     def __init__(self, lexicon: DataFrame, max_map_entries: int = MAX_MAP_ENTRIES,
                  force_join: bool = False):
-        self.lexicon = lexicon.select(F.lower("word").alias("word"), F.col("weight").cast("bigint"))
+        # The weights of a word that occurs more than once, in any letter case, add up.
+        self.lexicon = (lexicon.where(F.col("word").isNotNull()).groupBy(F.lower("word").alias("word"))
+                        .agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("weight")))
         self.weights: Column | None = None
         if not force_join:
-            rows = self.lexicon.where(F.col("word").isNotNull()).limit(max_map_entries + 1).collect()
+            rows = self.lexicon.limit(max_map_entries + 1).collect()
             if len(rows) <= max_map_entries:
-                table = {r["word"]: int(r["weight"] or 0) for r in rows}
-                words = sorted(table)
-                self.weights = F.map_from_arrays(
-                    F.array(*[F.lit(w) for w in words]).cast("array<string>"),
-                    F.array(*[F.lit(table[w]) for w in words]).cast("array<bigint>"))
+                self.weights = _hashed_maps({r["word"]: r["weight"] for r in sorted(rows)})
 
     @property
     def uses_map(self) -> bool:
@@ -102,7 +113,7 @@ class LexiconScorer(Scorer):
             F.explode_outer(F.transform(ws, lambda w, i: F.struct(
                 w.alias("word"),
                 F.when(L.negated(ws, i), F.lit(-1)).otherwise(F.lit(1)).alias("sign")))).alias("_w"))
-        lex = broadcast_if_small(self.lexicon.groupBy("word").agg(F.sum("weight").alias("weight")))
+        lex = broadcast_if_small(self.lexicon)
         scored = (tagged.join(lex, tagged["_w.word"] == lex["word"], "left")
                   .groupBy("_t", "_sp")
                   .agg(F.sum(F.coalesce(F.col("weight"), F.lit(0)) * F.coalesce(F.col("_w.sign"), F.lit(1)))

@@ -70,7 +70,10 @@ def extract_replies(posts: DataFrame, timeline: DataFrame, account: str = FOUNDE
 
 def clean_replies(replies: DataFrame, min_length: int = MIN_REPLY_LENGTH) -> DataFrame:
     """Replies with symbols stripped; those shorter than ``min_length`` after trimming drop out."""
-    cleaned = replies.where(F.col("text").isNotNull()).withColumn("text", strip_symbols("text"))
+    # A one-row generator: texts are cleaned once, and only after the rows were joined and filtered.
+    cleaned = F.explode(F.array(strip_symbols("text"))).alias("text")
+    cleaned = replies.where(F.col("text").isNotNull()).select(
+        *[cleaned if c == "text" else c for c in replies.columns])
     return cleaned.where(F.length(F.trim("text")) >= min_length)
 
 

@@ -24,8 +24,8 @@ REPLY_COLUMNS = ("user_id", "username", "created_at", "language")
 
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
-# HLL sketch size: 2^14 buckets, about 0.8% relative standard error.
-HLL_LG_K = 14
+# Theta sketch size: exact up to 2^14 accounts, then about 0.8% relative standard error.
+SKETCH_LG_K = 14
 
 
 def replies_with_accounts(posts: DataFrame, timeline: DataFrame, account: str = FOUNDER) -> DataFrame:
@@ -53,15 +53,15 @@ def top_anchors_by_replies(posts: DataFrame, timeline: DataFrame, k: int = 10,
 def silent_anchors(posts: DataFrame, timeline: DataFrame, account: str = FOUNDER) -> DataFrame:
     """Anchors that no archived post names as its conversation, with their largest scraped reply count.
 
-    The archive is reduced to the anchor conversations it holds with a
-    broadcast semi join first, so only that small set meets the anchors.
+    The archive is reduced to the anchor conversations it holds first, so only
+    that small set meets the anchors.
     """
     anchors = (drop_header_rows(author_timeline(timeline, account)).where(F.col("id").isNotNull())
                .groupBy(F.col("id").alias("anchor_id"))
                .agg(F.max("replies_count").cast("bigint").alias("scraped_replies")))
     answered = semi_join_small(posts.select("conversation_id"), anchor_ids(timeline, account),
                                "conversation_id", "anchor_id").distinct()
-    return anchors.join(broadcast_if_small(answered), anchors["anchor_id"] == answered["conversation_id"],
+    return anchors.join(answered, anchors["anchor_id"] == answered["conversation_id"],
                         "left_anti")
 
 
@@ -105,15 +105,15 @@ def approx_reply_delay_quantiles(posts: DataFrame, timeline: DataFrame, account:
 
 
 def approx_distinct_repliers(posts: DataFrame, timeline: DataFrame, account: str = FOUNDER,
-                             lg_k: int = HLL_LG_K) -> DataFrame:
-    """Per anchor with replies: HLL estimate of the distinct replying accounts.
+                             lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per anchor with replies: estimate of the distinct replying accounts, exact until the sketch is full.
 
     The sketch is built per task and merged, so a hot thread costs one
     fixed-size sketch per task instead of a shuffle of its accounts.
     """
     r = replies_with_accounts(posts, timeline, account)
-    return (r.groupBy("anchor_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("_s"))
-            .select("anchor_id", F.hll_sketch_estimate("_s").cast("bigint").alias("repliers")))
+    return (r.groupBy("anchor_id").agg(F.theta_sketch_agg("user_id", lg_k).alias("_s"))
+            .select("anchor_id", F.round(F.theta_sketch_estimate("_s")).cast("bigint").alias("repliers")))
 
 
 def top_repliers(posts: DataFrame, timeline: DataFrame, scorer: Scorer, k: int = 20,

@@ -57,7 +57,9 @@ def compact_parts(spark: SparkSession, src: str, dst: str, n: int | None = 1, fm
     data = spark.read.format(fmt).load(src)
     if n is None:
         n = max(1, math.ceil(input_bytes(data) / target_file_bytes))
-    data.coalesce(n).write.mode("errorifexists").format(fmt).save(dst)
+    # Merging partitions can't make more of them.
+    data = data.coalesce(n) if data.rdd.getNumPartitions() >= n else data.repartition(n)
+    data.write.mode("errorifexists").format(fmt).save(dst)
     back = spark.read.format(fmt).load(dst)
     files = files_of(back).agg(F.count(F.lit(1)).alias("output_files"))
     rows = back.agg(F.count(F.lit(1)).alias("rows"))

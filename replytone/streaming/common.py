@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -52,10 +53,23 @@ def append_changes(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def latest_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current value per key of a change-log table written by :func:`append_changes`."""
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one while nothing has been written to it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_values(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Current value per key of a change-log table written by :func:`append_changes`.
+
+    ``schema`` is that of the table, for when nothing has been written yet.
+    """
     from pyspark.sql import functions as F
-    changes = spark.read.parquet(path)
+    changes = read_or_empty(spark, path, schema + ", batch_id bigint")
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

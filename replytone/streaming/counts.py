@@ -48,7 +48,7 @@ def stream_reply_counts(spark: SparkSession, archive_dir: str, schema: StructTyp
     """Fold every unseen archive file into the counts, then return the counts table."""
     run_available(start_reply_counts(spark, archive_dir, schema, timeline, scorer, table_dir,
                                      checkpoint_dir, account, max_files_per_trigger))
-    return latest_values(spark, table_dir, ["anchor_id"])
+    return latest_values(spark, table_dir, ["anchor_id"], "anchor_id bigint, positive bigint, negative bigint")
 
 
 def start_keyword_volume(spark: SparkSession, archive_dir: str, schema: StructType, table_dir: str,
@@ -68,4 +68,5 @@ def stream_keyword_volume(spark: SparkSession, archive_dir: str, schema: StructT
     """Fold every unseen archive file into the daily volume, then return the volume table."""
     run_available(start_keyword_volume(spark, archive_dir, schema, table_dir, checkpoint_dir,
                                        max_files_per_trigger))
-    return latest_values(spark, table_dir, ["day", "search_keyword"])
+    return latest_values(
+        spark, table_dir, ["day", "search_keyword"], "day date, search_keyword string, posts bigint")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from replytone.plans.ingest import audit_ingest
 from replytone.schemas import LANDING_LINE_SCHEMA
 from replytone.sources.csv_lines import parse_records
-from replytone.streaming.common import (append_changes, latest_values, parquet_file_stream, run_available,
+from replytone.streaming.common import (append_changes, latest_values, parquet_file_stream, read_or_empty, run_available,
                                         text_file_stream, use_rocksdb_state)
 
 
@@ -51,7 +51,8 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, table_dir: str, ch
                        fmt: str = "lines", max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest every file not yet seen by ``checkpoint_dir``, then return the table."""
     run_available(start_ingest(spark, landing_dir, table_dir, checkpoint_dir, fmt, max_files_per_trigger))
-    return spark.read.parquet(table_dir)
+    records = parse_records(spark.createDataFrame([], LANDING_LINE_SCHEMA))
+    return read_or_empty(spark, table_dir, records.schema)
 
 
 def start_ingest_audit(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -71,4 +72,4 @@ def stream_ingest_audit(spark: SparkSession, landing_dir: str, table_dir: str, c
     """Update the audit counts with every unseen landed file, then return the counts table."""
     run_available(start_ingest_audit(spark, landing_dir, table_dir, checkpoint_dir, fmt,
                                      max_files_per_trigger))
-    return latest_values(spark, table_dir, ["status", "language"])
+    return latest_values(spark, table_dir, ["status", "language"], "status string, language string, lines bigint")

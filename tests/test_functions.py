@@ -138,3 +138,15 @@ def test_sentences_trim_and_drop_blank(spark):
     got = one(spark, L.sentences("v"), "  Hi there.\t\n! Two  ? ")
     assert got == ["Hi there", "Two"]
     assert one(spark, F.size(L.sentences("v")), None) == 0
+
+
+def test_repeated_and_many_lexicon_words(spark):
+    rows = [("Sick", 3), ("sick", -1), ("ugly", -2)]  # made-up weights
+    padded = rows + [(f"unused{i}", 1) for i in range(5000)]
+    df = spark.createDataFrame([(0, "so sick. Ugly! not ugly"), (1, None)], "i int, text string")
+    expected = {0: ["positive", "negative", "positive"], 1: []}
+    for words in (rows, padded):
+        for force_join in (False, True):
+            scorer = LexiconScorer(spark.createDataFrame(words, "word string, weight int"), force_join=force_join)
+            assert scorer.uses_map != force_join
+            assert {r.i: r.labels for r in scorer.labels(df).collect()} == expected

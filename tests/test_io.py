@@ -119,3 +119,10 @@ def test_job_sinks(spark, scratch):
     ids = [r.value.split(",")[0] for r in counts]
     assert ids == sorted(ids)
     assert spark.read.parquet(f"{scratch}/ingest_posts").count() == jobs.ingest_posts(spark, base).count()
+
+
+def test_compaction_can_make_more_files_than_the_scan_has_partitions(spark, scratch):
+    from replytone.sources.archive import compact_parts
+    spark.range(5000).coalesce(2).write.parquet(f"{scratch}/few")
+    for n in (1, 100):
+        assert tuple(compact_parts(spark, f"{scratch}/few", f"{scratch}/{n}", n).first()) == (n, 5000)

@@ -100,5 +100,22 @@ def test_change_log_reads_latest_and_tolerates_replays(spark, scratch):
     batch1 = spark.createDataFrame([(1, 5, 1)], "anchor_id bigint, positive bigint, negative bigint")
     sink(batch1, 1)
     sink(batch1, 1)  # a replay of the same batch after a failure
-    got = sorted(tuple(r) for r in latest_values(spark, f"{scratch}/log", ["anchor_id"]).collect())
+    got = sorted(tuple(r) for r in latest_values(
+        spark, f"{scratch}/log", ["anchor_id"], "anchor_id bigint, positive bigint, negative bigint").collect())
     assert got == [(1, 5, 1), (2, 1, 1)]
+
+
+def test_streams_start_before_anything_has_landed(spark, scratch):
+    import os
+    t = Tables(spark, tables("sf0.001"))
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    scorer = LexiconScorer(t.lexicon)
+    archive = t.tweets.schema
+    results = [
+        SI.ingest_incremental(spark, landing, f"{scratch}/a", f"{scratch}/ca"),
+        SI.stream_ingest_audit(spark, landing, f"{scratch}/b", f"{scratch}/cb"),
+        SC.stream_reply_counts(spark, landing, archive, t.timeline, scorer, f"{scratch}/c", f"{scratch}/cc"),
+        SC.stream_keyword_volume(spark, landing, archive, f"{scratch}/d", f"{scratch}/cd")]
+    assert [r.count() for r in results] == [0] * 4
+    assert results[1].columns == ["status", "language", "lines"]
