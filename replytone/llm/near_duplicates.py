@@ -7,7 +7,7 @@ Texts that agree in a band of their signatures are candidates, and the exact ove
 their bags decides.
 
 Texts with the same words are one text from the start. In a bucket of candidates, each
-text is compared with one leader instead of with all others. Rounds with new leaders
+text is compared with a leader instead of with all others. Rounds with new leaders
 follow, between texts not yet connected, until a round connects nothing new.
 """
 
@@ -28,6 +28,8 @@ WORDS_PER_SHINGLE = 5
 MIN_SIMILARITY = 0.8
 # 16 bands of 4 values: two texts at similarity 0.8 share a band with probability 0.9998.
 BANDS, ROWS = 16, 4
+# Leaders that a text meets in each bucket after the first round.
+MORE_LEADERS = 8
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SIZE = BANDS * ROWS
@@ -170,12 +172,14 @@ def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) ->
         else:
             placed = members.join(links.select(F.col("a").alias("key"), F.col("b").alias("part")), "key", "left")
             placed = placed.withColumn("part", F.coalesce("part", "key"))
-        # In buckets that hold unconnected texts, one leader out of the largest part: few are left to compare.
-        parts = placed.groupBy("bucket", "part").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key")).alias("first"))
+        # In buckets that hold unconnected texts, leaders out of the largest part: few are left to
+        # compare. After the first round these are hard cases, so each meets several leaders at once.
+        firsts = [F.min(F.struct(F.xxhash64("key", F.lit(turn * MORE_LEADERS + i)), "key"))
+                  for i in range(MORE_LEADERS if turn else 1)]
+        parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"), F.array(*firsts).alias("firsts"))
         leaders = parts.groupBy("bucket").agg(
-            F.max(F.struct("n", "first", "part")).alias("leader"), F.count("*").alias("parts")).where(
-            "parts > 1").select("bucket", F.col("leader.first.key").alias("b"), F.col("leader.part").alias("of"))
+            F.max(F.struct("n", "firsts", "part")).alias("leader"), F.count("*").alias("parts")).where(
+            "parts > 1").select("bucket", F.explode("leader.firsts.key").alias("b"), F.col("leader.part").alias("of"))
         pairs = placed.join(leaders, "bucket").where("part <> of").select(
             F.col("key").alias("a"), "b").distinct()
         found = checkpointed(_similar(pairs, candidates, threshold))
