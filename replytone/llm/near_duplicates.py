@@ -7,8 +7,10 @@ Texts that agree in a band of their signatures are candidates, and the exact ove
 their bags decides.
 
 Texts with the same words are one text from the start. In a bucket of candidates, each
-text is compared with a leader instead of with all others. Rounds with new leaders
-follow, between texts not yet connected, until a round connects nothing new.
+text is compared with a few leaders instead of with all others. Leaders are texts that share
+bands with many, as a text that many others were edited from does; two bits of each signature
+value tell which of them are the most alike. Rounds with other leaders follow, between texts
+not yet connected, until a round connects nothing new.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ WORDS_PER_SHINGLE = 5
 MIN_SIMILARITY = 0.8
 # 16 bands of 4 values: two texts at similarity 0.8 share a band with probability 0.9998.
 BANDS, ROWS = 16, 4
-# Leaders that a text meets in each bucket after the first round.
-MORE_LEADERS = 8
+# Leaders of each bucket after the first round. A text is compared in full with 4, 16, 64, ... of
+# those that it meets, as the rounds go on and fewer texts are left that find no partner.
+LEADERS, MORE_COMPARED = 32, 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SIZE = BANDS * ROWS
@@ -114,13 +117,28 @@ def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared / np.maximum(np.bincount(owner[first], np.maximum(in_left, in_right), count), 1)
 
 
+def _two_bits(signature: np.ndarray) -> list[pa.Array]:
+    """Two long columns with a bit each of every signature value."""
+    bits = mix(signature)
+    return [pa.array(np.packbits((bits >> np.uint64(i) & np.uint64(1)).astype(bool), axis=1).view(np.int64).ravel())
+            for i in (0, 1)]
+
+
+def _least_agreement(threshold: float) -> int:
+    """How many values agree in two bits for all but some 1 in 100,000 pairs of that similarity."""
+    agree = threshold + (1 - threshold) / 4
+    return int(_SIZE * agree - 4.5 * np.sqrt(_SIZE * agree * (1 - agree)))
+
+
 def _signed(rows: DataFrame) -> DataFrame:
-    """Columns ``id``, ``key``, ``row``, the hash ``c1``, ``c2`` of the words, and the hash of each band."""
+    """Columns ``id``, ``key``, ``row``, the hash ``c1``, ``c2`` of the words, two bits ``s1``, ``s2``
+    of each signature value, and the hash of each band."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             count = batch.num_rows
             shingles, owner, words, word_owner = _shingles(batch.column("text"))
-            bits = signatures(shingles, owner, count).view(np.uint64).reshape(count, BANDS, ROWS)
+            signature = signatures(shingles, owner, count).view(np.uint64)
+            bits = signature.reshape(count, BANDS, ROWS)
             bands = np.zeros((count, BANDS), np.uint64)
             for i in range(ROWS):
                 bands = mix(bands * np.uint64(31) + bits[:, :, i])
@@ -130,11 +148,12 @@ def _signed(rows: DataFrame) -> DataFrame:
                       for seed in (1, 2)]
             yield pa.record_batch({
                 "id": batch.column("id"), "key": batch.column("key"), "row": batch.column("row"), "c1": hashes[0], "c2": hashes[1],
+                **dict(zip(("s1", "s2"), _two_bits(signature), strict=True)),
                 "bands": pa.ListArray.from_arrays(
                     np.arange(0, count * BANDS + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel())})
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, key long, row long, c1 long, c2 long, bands array<bigint>")
+    return rows.mapInArrow(run, f"id {kind}, key long, row long, c1 long, c2 long, s1 long, s2 long, bands array<bigint>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -145,12 +164,40 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
                 close = similarity(part.column("left"), part.column("right")) >= threshold
                 yield part.select(["a", "b"]).filter(pa.array(close))
 
+    # Many texts meet few leaders. Once written, the leaders' texts have a known size, and Spark
+    # sends them to the others if they are small.
+    pairs = written(pairs, "pairs")
     left = texts.select(F.col("key").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("key").alias("b"), F.col("text").alias("right"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(
+    right = written(texts.select(F.col("key").alias("b"), F.col("text").alias("right")).join(
+        pairs.select("b").distinct(), "b", "left_semi"), "leader-texts")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
         run, "a long, b long")
 
 
+def _likely_pairs(placed: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Pairs (a, b) of a text and a leader out of another part of its bucket.
+
+    The largest part of a bucket leads, so few texts are left to compare. Its texts are dealt
+    to ``LEADERS`` seats, anew each turn; in each, the one that met the most texts leads.
+    """
+    parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+    leading = parts.groupBy("bucket").agg(
+        F.max(F.struct("n", F.xxhash64("part", F.lit(turn)).alias("draw"), "part")).alias("top"),
+        F.count("*").alias("parts")).where("parts > 1").select("bucket", F.col("top.part").alias("of"))
+    open_buckets = placed.join(leading, "bucket")
+    seat = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(LEADERS)).alias("seat")
+    leaders = open_buckets.where("part = of").groupBy("bucket", seat).agg(
+        F.max(F.struct("met", "key", "s1", "s2")).alias("top")).select(
+        "bucket", F.col("top.key").alias("b"), F.col("top.s1").alias("t1"), F.col("top.s2").alias("t2"))
+    differ = F.bit_count(F.col("s1").bitwiseXOR(F.col("t1")).bitwiseOR(F.col("s2").bitwiseXOR(F.col("t2"))))
+    pairs = open_buckets.where("part <> of").join(leaders, "bucket").select(
+        F.col("key").alias("a"), "b", "of", differ.alias("differ")).where(
+        F.col("differ") <= _SIZE - _least_agreement(threshold))
+    # One link joins a text to a part, so the most alike come first; the others have their turn later.
+    best = pairs.groupBy("a", "of").agg(F.collect_set(F.struct("differ", "b")).alias("found"))
+    return best.select("a", F.explode(F.slice(F.array_sort("found"), 1, MORE_COMPARED ** max(turn, 1))).alias("pair")).select("a", "pair.b")
+
+
 def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
     """``id``, ``key`` (a hash of id and text), ``row`` (a number of its own) and ``group_id``."""
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn(
@@ -158,12 +205,14 @@ def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) ->
     signed = written(_signed(rows), "signatures")
     # One row for each sequence of words, however many copies it has.
     worded = signed.where("c1 IS NOT NULL")
-    nodes = worded.groupBy("c1", "c2").agg(F.min("key").alias("key"), F.min("bands").alias("bands"))
-    banded = nodes.select("key", F.explode("bands").alias("bucket"))
+    nodes = worded.groupBy("c1", "c2").agg(
+        F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("s1", "s2", "bands")))
+    banded = nodes.select("key", "s1", "s2", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = written(banded.join(buckets, "bucket").select("bucket", "key"), "candidates")
+    members = written(banded.join(buckets, "bucket").groupBy("key", "s1", "s2").agg(
+        F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets")), "candidates")
     candidates = written(rows.select("key", "text").join(
-        members.select("key").distinct(), "key").dropDuplicates(["key"]), "candidate-texts")
+        members.select("key"), "key").dropDuplicates(["key"]), "candidate-texts")
 
     links, turn = None, 0
     while True:
@@ -172,17 +221,8 @@ def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) ->
         else:
             placed = members.join(links.select(F.col("a").alias("key"), F.col("b").alias("part")), "key", "left")
             placed = placed.withColumn("part", F.coalesce("part", "key"))
-        # In buckets that hold unconnected texts, leaders out of the largest part: few are left to
-        # compare. After the first round these are hard cases, so each meets several leaders at once.
-        firsts = [F.min(F.struct(F.xxhash64("key", F.lit(turn * MORE_LEADERS + i)), "key"))
-                  for i in range(MORE_LEADERS if turn else 1)]
-        parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"), F.array(*firsts).alias("firsts"))
-        leaders = parts.groupBy("bucket").agg(
-            F.max(F.struct("n", "firsts", "part")).alias("leader"), F.count("*").alias("parts")).where(
-            "parts > 1").select("bucket", F.explode("leader.firsts.key").alias("b"), F.col("leader.part").alias("of"))
-        pairs = placed.join(leaders, "bucket").where("part <> of").select(
-            F.col("key").alias("a"), "b").distinct()
-        found = checkpointed(_similar(pairs, candidates, threshold))
+        found = checkpointed(_similar(_likely_pairs(
+            placed.withColumn("bucket", F.explode("buckets")).drop("buckets"), turn, threshold), candidates, threshold))
         if found.isEmpty() and turn:
             break
         links = stars(found if links is None else found.union(links))
