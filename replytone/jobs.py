@@ -145,9 +145,15 @@ def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive upserted with landed records by post id."""
+    """Write a new version of the archive with landed records merged in by post id; return its main columns.
+
+    The version goes to a new folder under ``spark.checkpoint.dir``; the archive it was made
+    from stays as it is.
+    """
     t = Tables(spark, tables_dir)
-    return I.merge_new_posts(t.tweets, t.landing_lines)
+    version = run_folder(spark, "merged-archive")
+    I.merged_archive(t.tweets, t.landing_lines).write.parquet(version)
+    return spark.read.parquet(version).select(*I.MERGED_COLUMNS)
 
 
 def landing_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replytone.functions.times import epoch_ms_timestamp, valid_date
@@ -70,19 +70,19 @@ def collection_gaps(markers: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def duplicate_scrape_audit(posts: DataFrame) -> DataFrame:
-    """Per source file: rows, distinct ids, ids also found in another file, and exact repeats."""
-    per_file_id = posts.groupBy("source_file", "id").agg(F.count(F.lit(1)).alias("_n"))
-    files_per_id = per_file_id.groupBy("id").agg(F.count(F.lit(1)).alias("_files"))
-    shared = (per_file_id.join(files_per_id, "id")
-              .groupBy("source_file")
-              .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("posts"),
-                   F.count_if(F.col("_files") > 1).alias("shared_posts")))
-    distinct_rows = (posts.distinct().groupBy("source_file")
-                     .agg(F.count(F.lit(1)).alias("_distinct")))
-    return (shared.join(distinct_rows, "source_file")
-            .select("source_file", F.col("rows").cast("bigint"), F.col("posts").cast("bigint"),
-                    F.col("shared_posts").cast("bigint"),
-                    (F.col("rows") - F.col("_distinct")).cast("bigint").alias("repeated_rows")))
+    """Per source file: rows, distinct ids, ids also found in another file, and exact repeats.
+
+    Rows are told apart by a SHA-256 of all their fields, so no text is shuffled.
+    """
+    row_hash = F.sha2(F.to_json(F.struct(*posts.columns)), 256)
+    per_file_id = (posts.select("source_file", "id", row_hash.alias("_hash"))
+                   .groupBy("source_file", "id", "_hash").agg(F.count(F.lit(1)).alias("_n"))
+                   .groupBy("source_file", "id").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_distinct")))
+    files = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    return (per_file_id.withColumn("_files", files).groupBy("source_file")
+            .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("posts"),
+                 F.count_if(F.col("_files") > 1).alias("shared_posts"),
+                 F.sum(F.col("_n") - F.col("_distinct")).cast("bigint").alias("repeated_rows")))
 
 
 def count_drift(posts: DataFrame) -> DataFrame:

@@ -16,12 +16,7 @@ POST_FIELDS = (
     "trans_dest",
 )
 
-# Fields a search run appends to each archived record.
-SEARCH_FIELDS = ("search_keyword", "search_since", "source_file")
-
 # Raw records keep every field as text; typing happens after validation.
-RAW_POST_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in POST_FIELDS])
-
 RAW_POST_DDL = ", ".join(f"`{n}` string" for n in POST_FIELDS)
 
 LANDING_LINE_SCHEMA = T.StructType([
@@ -30,27 +25,6 @@ LANDING_LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), True),
 ])
 
-ANCHOR_SCHEMA = T.StructType([
-    T.StructField("date_utc", T.DateType(), True),
-    T.StructField("anchor_id", T.LongType(), True),
-    T.StructField("text", T.StringType(), True),
-    T.StructField("replies_count", T.LongType(), True),
-])
-
-REPLY_SCHEMA = T.StructType([
-    T.StructField("anchor_id", T.LongType(), True),
-    T.StructField("reply_id", T.LongType(), True),
-    T.StructField("text", T.StringType(), True),
-])
-
-REPORT_SCHEMA = T.StructType([
-    T.StructField("date_utc", T.DateType(), True),
-    T.StructField("anchor_id", T.LongType(), True),
-    T.StructField("replies_count", T.LongType(), True),
-    T.StructField("positive", T.LongType(), True),
-    T.StructField("negative", T.LongType(), True),
-])
-
 # Integer fields of the post archive; the rest stay strings as scraped.
 POST_BIGINT_FIELDS = (
     "id", "conversation_id", "created_at", "user_id",

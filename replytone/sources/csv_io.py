@@ -21,9 +21,13 @@ READ_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
 
 
 def scan_csv_schema(spark: SparkSession, path: str | list[str], schema: StructType | str,
-                    header: bool = False) -> DataFrame:
-    """Read CSV files (a file, folder or ``part*`` glob) with a declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path, header=header)
+                    header: bool = False, multiline: bool = False) -> DataFrame:
+    """Read CSV files (a file, folder or ``part*`` glob) with a declared schema.
+
+    ``multiline`` is for files whose texts may hold line breaks, as written replies and
+    corpus posts do; each file is then read by one task.
+    """
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path, header=header, multiLine=multiline)
 
 
 def scan_csv_multiline(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,

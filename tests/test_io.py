@@ -41,6 +41,15 @@ def test_cleaned_replies_written_as_valid_csv(spark, scratch):
     assert sorted(tuple(r) for r in norm.collect()) == sorted(tuple(r) for r in replies.collect())
 
 
+def test_replies_with_line_breaks_keep_their_rows(spark, scratch):
+    replies = jobs.extract_replies(spark, tables("sf0.001"))
+    assert replies.where(F.col("text").contains("\n")).count()
+    write_lines(replies, replies.columns, f"{scratch}/replies")
+    back = scan_csv_schema(spark, f"{scratch}/replies", replies.schema, multiline=True)
+    plain = [df.withColumn("text", F.coalesce("text", F.lit(""))) for df in (back, replies)]
+    assert sorted(map(tuple, plain[0].collect())) == sorted(map(tuple, plain[1].collect()))
+
+
 def test_multiline_question_csv(spark, scratch):
     questions = Tables(spark, tables("sf0.01")).questions.select("id", "title", "body")
     write_csv(questions, f"{scratch}/q", header=True)
