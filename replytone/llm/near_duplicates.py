@@ -9,8 +9,8 @@ their bags decides.
 Texts with the same words are one text from the start. In a bucket of candidates, each
 text is compared with a few leaders instead of with all others. Leaders are texts that share
 bands with many, as a text that many others were edited from does; two bits of each signature
-value tell which of them are the most alike. Rounds with other leaders follow, between texts
-not yet connected, until a round connects nothing new.
+value tell which of them are the most alike. That connects most texts at little cost. Then all
+candidates that are not yet connected are compared with each other.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replytone.llm.components import stars
@@ -30,9 +30,11 @@ WORDS_PER_SHINGLE = 5
 MIN_SIMILARITY = 0.8
 # 16 bands of 4 values: two texts at similarity 0.8 share a band with probability 0.9998.
 BANDS, ROWS = 16, 4
-# Leaders of each bucket after the first round. A text is compared in full with 4, 16, 64, ... of
-# those that it meets, as the rounds go on and fewer texts are left that find no partner.
-LEADERS, MORE_COMPARED = 32, 4
+# Rounds with leaders, leaders of each bucket after the first round, and how many of those that it
+# meets a text is compared with. These only save work: what they leave apart is compared afterwards.
+ROUNDS, LEADERS, COMPARED = 2, 32, 4
+# Larger buckets are compared in blocks with so many texts on each side, so many shingles at a time.
+SMALL_BUCKET, BLOCK, ELEMENTS = 64, 256, 4096
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SIZE = BANDS * ROWS
@@ -174,6 +176,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
         run, "a long, b long")
 
 
+def _differ(*bits: str) -> Column:
+    """In how many values two texts differ by their two bits: columns s1, s2 of one, then of the other."""
+    s1, s2, t1, t2 = map(F.col, bits)
+    return F.bit_count(s1.bitwiseXOR(t1).bitwiseOR(s2.bitwiseXOR(t2)))
+
+
 def _likely_pairs(placed: DataFrame, turn: int, threshold: float) -> DataFrame:
     """Pairs (a, b) of a text and a leader out of another part of its bucket.
 
@@ -189,13 +197,79 @@ def _likely_pairs(placed: DataFrame, turn: int, threshold: float) -> DataFrame:
     leaders = open_buckets.where("part = of").groupBy("bucket", seat).agg(
         F.max(F.struct("met", "key", "s1", "s2")).alias("top")).select(
         "bucket", F.col("top.key").alias("b"), F.col("top.s1").alias("t1"), F.col("top.s2").alias("t2"))
-    differ = F.bit_count(F.col("s1").bitwiseXOR(F.col("t1")).bitwiseOR(F.col("s2").bitwiseXOR(F.col("t2"))))
+    differ = _differ("s1", "s2", "t1", "t2")
     pairs = open_buckets.where("part <> of").join(leaders, "bucket").select(
         F.col("key").alias("a"), "b", "of", differ.alias("differ")).where(
         F.col("differ") <= _SIZE - _least_agreement(threshold))
-    # One link joins a text to a part, so the most alike come first; the others have their turn later.
+    # One link joins a text to a part, so the most alike will do here.
     best = pairs.groupBy("a", "of").agg(F.collect_set(F.struct("differ", "b")).alias("found"))
-    return best.select("a", F.explode(F.slice(F.array_sort("found"), 1, MORE_COMPARED ** max(turn, 1))).alias("pair")).select("a", "pair.b")
+    return best.select("a", F.explode(F.slice(F.array_sort("found"), 1, COMPARED)).alias("pair")).select("a", "pair.b")
+
+
+def _close_in_block(block: pa.Table, threshold: float) -> pa.Table:
+    """Pairs (a, b) of similar texts, a from the block's rows and b from its columns: one pair at
+    least for any two parts that have some."""
+    block = block.combine_chunks()
+    count = block.num_rows
+    shingles, owner, *_ = _shingles(block.column("text").combine_chunks())
+    # The n-th copy of a shingle is an element of its own, so that bags are compared as sets.
+    shingles, owner, copies = _bags(shingles, owner)
+    nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+    elements, owner = mix(np.repeat(shingles, copies) + nth.astype(np.uint64) * _STEP), np.repeat(owner, copies)
+    size = np.bincount(owner, minlength=count)
+    in_row = block.column("in_row").to_numpy()
+    rows, columns = np.flatnonzero(in_row), np.flatnonzero(~in_row)
+    place = np.zeros(count, np.int64)
+    place[rows], place[columns] = np.arange(len(rows)), np.arange(len(columns))
+    common = np.intersect1d(elements[in_row[owner]], elements[~in_row[owner]])
+    shared = np.zeros((len(rows), len(columns)))
+    at = np.searchsorted(common, elements)
+    known = at < len(common)
+    known[known] = common[at[known]] == elements[known]
+    order = np.flatnonzero(known)[np.argsort(at[known], kind="stable")]
+    for first in range(0, len(common), ELEMENTS):
+        some = order[slice(*np.searchsorted(at[order], (first, first + ELEMENTS)))]
+        has = [np.zeros((len(side), ELEMENTS), np.float32) for side in (rows, columns)]
+        for side, mine in zip(has, (some[in_row[owner[some]]], some[~in_row[owner[some]]]), strict=True):
+            side[place[owner[mine]], at[mine] - first] = 1
+        shared += has[0] @ has[1].T
+    close = shared / np.maximum(size[rows][:, None] + size[columns] - shared, 1) >= threshold
+    _, part = np.unique(block.column("part").to_numpy(), return_inverse=True)
+    a, b = np.nonzero(close & (part[rows][:, None] != part[columns]))
+    a, b = rows[a], columns[b]
+    _, one = np.unique(part[a] * count + part[b], return_index=True)
+    key = block.column("key").to_numpy()
+    return pa.table({"a": key[a[one]], "b": key[b[one]]})
+
+
+def _left_apart(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between all parts that similar texts of a shared bucket connect.
+
+    In small buckets, texts are paired. In large ones, those outside the largest part meet all of
+    the bucket in blocks of about ``BLOCK`` by ``BLOCK``, so no task has a whole large bucket.
+    """
+    parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("bucket").agg(
+        F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("parts")).where(
+        "parts > 1").select("bucket", "n", F.col("top.part").alias("of"), F.ceil(F.col("n") / BLOCK).alias("columns"),
+                            F.ceil((F.col("n") - F.col("top.n")) / BLOCK).alias("rows"))
+    buckets = written(placed.join(sizes, "bucket"), "open-buckets")
+
+    left = buckets.where(F.col("n") <= SMALL_BUCKET).select("bucket", F.col("key").alias("a"), F.col("part").alias("of"), "s1", "s2")
+    right = left.toDF("bucket", "b", "part", "t1", "t2")
+    pairs = left.join(right, "bucket").where((F.col("of") != F.col("part")) & (F.col("a") < F.col("b")) & (
+        _differ("s1", "s2", "t1", "t2") <= _SIZE - _least_agreement(threshold))).select("a", "b").distinct()
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        other_seats = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
+        return side.select("bucket", "key", "part", F.lit(own == "rows").alias("in_row"),
+                           F.pmod(F.xxhash64("key"), F.col(own)).alias(own), F.explode(other_seats).alias(other))
+
+    large = buckets.where(F.col("n") > SMALL_BUCKET)
+    blocks = dealt(large.where("part <> of"), "rows", "columns").unionByName(dealt(large, "columns", "rows"))
+    linked = blocks.join(texts, "key").groupBy("bucket", "rows", "columns").applyInArrow(
+        lambda block: _close_in_block(block, threshold), "a long, b long")
+    return _similar(pairs, texts, threshold).union(linked)
 
 
 def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
@@ -214,19 +288,17 @@ def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) ->
     candidates = written(rows.select("key", "text").join(
         members.select("key"), "key").dropDuplicates(["key"]), "candidate-texts")
 
-    links, turn = None, 0
-    while True:
-        if links is None:
-            placed = members.withColumn("part", F.col("key"))
-        else:
-            placed = members.join(links.select(F.col("a").alias("key"), F.col("b").alias("part")), "key", "left")
-            placed = placed.withColumn("part", F.coalesce("part", "key"))
-        found = checkpointed(_similar(_likely_pairs(
-            placed.withColumn("bucket", F.explode("buckets")).drop("buckets"), turn, threshold), candidates, threshold))
-        if found.isEmpty() and turn:
-            break
+    def placed() -> DataFrame:
+        parts = members.withColumn("part", F.col("key")) if links is None else members.join(
+            links.select(F.col("a").alias("key"), F.col("b").alias("part")), "key", "left").withColumn(
+            "part", F.coalesce("part", "key"))
+        return parts.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+    links = None
+    for turn in range(ROUNDS):
+        found = _similar(_likely_pairs(placed(), turn, threshold), candidates, threshold)
         links = stars(found if links is None else found.union(links))
-        turn += 1
+    links = stars(_left_apart(placed(), candidates, threshold).union(links))
 
     groups = nodes.select("c1", "c2", "key").join(links.withColumnRenamed("a", "key"), "key", "left").select(
         "c1", "c2", F.coalesce("b", "key").alias("group_id"))

@@ -133,6 +133,33 @@ def test_near_duplicates_find_every_close_pair(docs, texts):
     assert sum(r["first_copy"] for r in rows.values()) == groups == near_duplicates.drop_copies(docs).count()
 
 
+def test_near_duplicates_beside_a_popular_text(spark):
+    """Pairs that are close to each other, but not to a text with many near copies, stay together."""
+    rng = random.Random(6)
+    popular = [f"w{i}" for i in range(200)]
+
+    def edited(words, times):
+        words = list(words)
+        for i in rng.sample(range(len(words)), times):
+            words[i] = f"e{rng.randrange(10 ** 9)}"
+        return words
+
+    rows = [edited(popular, 2) for _ in range(300)]
+    for _ in range(150):
+        one = edited(popular, 6)
+        rows += [one, edited(one, 4)]
+    rows = [" ".join(words) for words in rows]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    group = {r["doc_id"]: r["group_id"] for r in near_duplicates.group(frame).collect()}
+    left, right = np.triu_indices(len(rows), 1)
+    texts = np.array(rows, object)
+    close = near_duplicates.similarity(pa.array(texts[left]), pa.array(texts[right])) >= near_duplicates.MIN_SIMILARITY
+    shingles, owner, *_ = near_duplicates._shingles(pa.array(rows))
+    bands = near_duplicates.signatures(shingles, owner, len(rows)).reshape(len(rows), near_duplicates.BANDS, -1)
+    pairs = [(a, b) for a, b in zip(left[close], right[close]) if (bands[a] == bands[b]).all(axis=1).any()]
+    assert pairs and not [(a, b) for a, b in pairs if group[a] != group[b]]
+
+
 def test_signatures_estimate_similarity():
     rng = random.Random(8)
     left = [sentence(rng, 150) for _ in range(80)]
