@@ -133,8 +133,9 @@ def test_near_duplicates_find_every_close_pair(docs, texts):
     assert sum(r["first_copy"] for r in rows.values()) == groups == near_duplicates.drop_copies(docs).count()
 
 
-def test_near_duplicates_beside_a_popular_text(spark):
-    """Pairs that are close to each other, but not to a text with many near copies, stay together."""
+@pytest.mark.parametrize("edits", [6, 2])
+def test_near_duplicates_beside_a_popular_text(spark, edits):
+    """Texts close to one other text only stay with it, be that apart from a large group or one of its many."""
     rng = random.Random(6)
     popular = [f"w{i}" for i in range(200)]
 
@@ -146,7 +147,7 @@ def test_near_duplicates_beside_a_popular_text(spark):
 
     rows = [edited(popular, 2) for _ in range(300)]
     for _ in range(150):
-        one = edited(popular, 6)
+        one = edited(popular, edits)
         rows += [one, edited(one, 4)]
     rows = [" ".join(words) for words in rows]
     frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
