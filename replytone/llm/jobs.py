@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replytone.llm import (
-    language_model, near_duplicates, packing, pieces, quality_model, quality_rules, repeated_spans,
-    token_counts, top_scores, warc)
+    language_model, lexical_search, mixing, near_duplicates, packing, pieces, quality_model, quality_rules,
+    repeated_spans, token_counts, top_scores, warc)
 from replytone.llm.tokenizing import default_tokenizer
 from replytone.session import run_folder
 from replytone.sources.tables import read_table
@@ -99,3 +99,16 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], pieces.PIECE_FILE)
     encoded = pieces.encode(read_table(spark, tables_dir, "documents"), model)
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "decoded")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    drawn = mixing.copies(read_table(spark, tables_dir, "documents"))
+    return drawn.select("doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, by their words."""
+    return lexical_search.search(read_table(spark, tables_dir, "benchmark"),
+                                 read_table(spark, tables_dir, "documents"))
