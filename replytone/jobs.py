@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replytone.operators.sentiment import LexiconScorer
 from replytone.plans import archive as A
+from replytone.plans import campaigns as CA
 from replytone.plans import corpus as C
 from replytone.plans import documents as D
+from replytone.plans import effects as E
 from replytone.plans import ingest as I
 from replytone.plans import modelled as M
 from replytone.plans import report as R
+from replytone.plans import split_posts as SP
 from replytone.plans import threads as TH
+from replytone.plans import vocabulary as V
 from replytone.session import run_folder
 from replytone.sources.archive import partition_counts, read_partitioned, write_partitioned
 from replytone.sources.tables import Tables
@@ -162,6 +166,11 @@ def landing_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.landing_new_posts(t.tweets, t.landing_lines)
 
 
+def recover_split_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed posts with line breaks, put together again from their lines."""
+    return SP.recover_split_posts(Tables(spark, tables_dir).landing_lines)
+
+
 def late_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records dated before their file's search window."""
     return I.late_landed_records(Tables(spark, tables_dir).landing_lines)
@@ -195,6 +204,11 @@ def count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.count_drift(Tables(spark, tables_dir).tweets)
 
 
+def collection_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and keyword, the estimated share of all matching posts that the searches caught."""
+    return A.collection_completeness(Tables(spark, tables_dir).tweets)
+
+
 def thread_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and time span of every conversation."""
     return A.thread_sizes(Tables(spark, tables_dir).tweets)
@@ -310,6 +324,23 @@ def keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TH.keyword_sentiment(t.tweets, _lexicon(t))
 
 
+def coordinated_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts that post equal texts within an hour of each other."""
+    return CA.coordinated_accounts(Tables(spark, tables_dir).tweets)
+
+
+def founder_post_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tone of other English posts in the day before and the day after each founder post."""
+    t = Tables(spark, tables_dir)
+    return E.founder_post_effect(t.tweets, t.timeline, _lexicon(t))
+
+
+def lexicon_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of English replies that the lexicon lacks, with their use in labelled sentences."""
+    t = Tables(spark, tables_dir)
+    return V.lexicon_gaps(t.tweets, t.timeline, t.sentiment_examples, t.lexicon)
+
+
 def sample_replies_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 1% Bernoulli sample of scored replies, stratified by first label."""
     return TH.sample_for_review(score_replies(spark, tables_dir))

@@ -33,6 +33,25 @@ def archive_coverage(spark: SparkSession, posts: DataFrame, keywords: Sequence[s
             .select("day", "keyword", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts")))
 
 
+def collection_completeness(posts: DataFrame) -> DataFrame:
+    """Per year and search keyword: how many matching posts there were, by an estimate, and the share found.
+
+    Every local day is searched twice, by the search that starts on it and by the one that starts the
+    day before. As in a capture-recapture count of animals, the posts that both searches caught tell
+    how many both missed (Chapman's estimator). Rows found outside these two searches count nowhere.
+    """
+    day = valid_date("date")
+    hits = posts.where(F.col("id").isNotNull()).select(
+        "id", day.alias("day"), F.col("search_keyword").alias("keyword"), F.date_diff(day, "search_since").alias("age"))
+    caught = hits.where(F.col("age").isin(0, 1)).groupBy("keyword", "day", "id").agg(
+        F.bool_or(F.col("age") == 0).alias("same"), F.bool_or(F.col("age") == 1).alias("before"))
+    counts = caught.groupBy(F.year("day").alias("year"), "keyword").agg(
+        F.count_if("same").alias("same_day"), F.count_if("before").alias("day_before"),
+        F.count_if(F.col("same") & F.col("before")).alias("both"), F.count("*").alias("found"))
+    estimated = (F.col("same_day") + 1) * (F.col("day_before") + 1) / (F.col("both") + 1) - 1
+    return counts.withColumn("estimated", estimated.cast("double")).withColumn("share", F.col("found") / F.col("estimated"))
+
+
 def valid_markers(markers: DataFrame) -> DataFrame:
     """Markers whose text is a real ``YYYY-MM-DD`` date within the worker's year."""
     d = valid_date("marker_text")
@@ -226,3 +245,13 @@ UNION ALL SELECT 'timeline_rows', count(*) FROM timeline
 UNION ALL SELECT 'anchor_posts', count(*) FROM anchor_ids
 UNION ALL SELECT 'reply_rows', count(*) FROM tweets WHERE conversation_id IN (SELECT anchor_id FROM anchor_ids)
 UNION ALL SELECT 'landing_lines', count(*) FROM landing_lines"""
+
+COLLECTION_COMPLETENESS_SQL = f"""
+WITH hits AS (SELECT id, search_keyword AS keyword, search_since, {_q.valid_day()} AS day FROM tweets),
+caught AS (SELECT DISTINCT id, day, keyword, date_diff('day', search_since, day) AS age FROM hits
+           WHERE id IS NOT NULL AND day IS NOT NULL AND date_diff('day', search_since, day) IN (0, 1)),
+pairs AS (SELECT id, day, keyword, bool_or(age = 0) AS same, bool_or(age = 1) AS before FROM caught GROUP BY ALL),
+counts AS (SELECT CAST(year(day) AS INTEGER) AS year, keyword, count(*) FILTER (same) AS same_day,
+                  count(*) FILTER (before) AS day_before, count(*) FILTER (same AND before) AS "both", count(*) AS found
+           FROM pairs GROUP BY 1, 2)
+SELECT *, (same_day + 1.0::DOUBLE) * (day_before + 1) / ("both" + 1) - 1 AS estimated, found / estimated AS share FROM counts"""

@@ -19,6 +19,7 @@ BATCH_JOBS = [
     "approx_distinct_repliers", "approx_top_terms", "top_repliers", "spam_texts", "reply_sentiment_decay", "account_tone_profile", "daily_sentiment",
     "keyword_sentiment", "sample_replies_for_review", "document_sentiment", "answer_sentiment",
     "answer_thread_sentiment", "question_sentiment_by_month", "tokenize_text", "normalize_tokens",
+    "recover_split_posts", "collection_completeness", "coordinated_accounts", "founder_post_effect", "lexicon_gaps",
 ]
 
 
