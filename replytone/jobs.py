@@ -392,7 +392,7 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tune_sentiment_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated accuracy per smoothing value."""
-    return M.tune_smoothing(spark, Tables(spark, tables_dir).sentiment_examples)
+    return M.tune_smoothing(Tables(spark, tables_dir).sentiment_examples)
 
 
 def score_with_trained_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,3 +407,10 @@ def trained_reply_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     scorer = M.trained_scorer(t.sentiment_examples, run_folder(spark, "sentiment_model"))
     return M.trained_reply_report(t.tweets, t.timeline, scorer)
+
+
+def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the lexicon and the trained model agree on the reply sentences of each founder post."""
+    t = Tables(spark, tables_dir)
+    scorer = M.trained_scorer(t.sentiment_examples, run_folder(spark, "sentiment_model"))
+    return M.scorer_agreement(t.tweets, t.timeline, _lexicon(t), scorer)

@@ -57,13 +57,14 @@ def test_reloaded_model_predicts_identically(spark, scratch):
     save_model(model, f"{scratch}/model")
     held = examples.where(M.is_held_out())
     before = sorted(tuple(r) for r in predict(model, held).select("example_id", "predicted", "known").collect())
-    after = sorted(tuple(r) for r in predict(load_model(f"{scratch}/model"), held)
+    after = sorted(tuple(r) for r in predict(load_model(spark, f"{scratch}/model"), held)
                    .select("example_id", "predicted", "known").collect())
     assert before == after
 
 
-def test_smoothing_search_matches_direct_model(spark):
-    examples = pq.read_table(f"{tables('sf0.01')}/sentiment_examples.parquet").to_pylist()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd", "sf0.1"])
+def test_smoothing_search_matches_direct_model(spark, scale):
+    examples = pq.read_table(f"{tables(scale)}/sentiment_examples.parquet").to_pylist()
     train = [r for r in examples if r["example_id"] % 5 != 0]
     expected = {}
     for alpha in (0.1, 0.5, 1.0, 2.0):
@@ -71,9 +72,10 @@ def test_smoothing_search_matches_direct_model(spark):
         for fold in range(5):
             fit = plain_nb([(r["text"], r["label"]) for r in train if (r["example_id"] // 5) % 5 != fold], alpha)
             test = [r for r in train if (r["example_id"] // 5) % 5 == fold]
-            accs.append(sum(fit(r["text"]) == r["label"] for r in test) / len(test))
-        expected[alpha] = sum(accs) / 5
-    got = {r.alpha: (r.accuracy, r.chosen) for r in jobs.tune_sentiment_smoothing(spark, tables("sf0.01")).collect()}
+            if test:
+                accs.append(sum(fit(r["text"]) == r["label"] for r in test) / len(test))
+        expected[alpha] = sum(accs) / len(accs)
+    got = {r.alpha: (r.accuracy, r.chosen) for r in jobs.tune_sentiment_smoothing(spark, tables(scale)).collect()}
     assert sorted(got) == [0.1, 0.5, 1.0, 2.0]
     for alpha, acc in expected.items():
         assert got[alpha][0] == pytest.approx(acc, abs=1e-12)
@@ -110,3 +112,42 @@ def test_trained_report_bounds(spark):
     joined = report.join(per_anchor, "anchor_id")
     assert joined.count() == report.count()
     assert joined.where(F.col("positive") + F.col("negative") > F.col("sentences")).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_scorer_agreement(spark, scale):
+    base = tables(scale)
+    examples = pq.read_table(f"{base}/sentiment_examples.parquet").to_pylist()
+    seen = {w for r in examples for w in re.findall("[a-z]+", r["text"].lower())}
+    lexicon = {(r["reply_id"], r["text"]): r["labels"] for r in jobs.score_replies(spark, base).collect()}
+    model = {(r["reply_id"], r["text"]): r["labels"] for r in jobs.score_with_trained_model(spark, base).collect()}
+    replies = {tuple(r) for r in jobs.extract_replies(spark, base).collect() if r["text"] is not None}
+    expected = {}
+    for anchor, reply, text in replies:
+        for a, b in zip(lexicon[reply, text], model[reply, text], strict=True):
+            counts = expected.setdefault(anchor, [0] * 5)
+            kind = 1 if a == b else 3 if a == "na" else 4 if b == "na" else 2
+            counts[0] += 1
+            counts[kind] += 1
+        parts = [s for s in re.findall("[^.!?]+", text) if s.strip()]
+        if len(parts) == len(model[reply, text]):
+            for part, label in zip(parts, model[reply, text], strict=True):
+                assert (label == "na") == (not seen & set(re.findall("[a-z]+", part.lower())))
+    found = {r["anchor_id"]: list(r)[1:6] for r in jobs.scorer_agreement(spark, base).collect()}
+    assert found == expected
+    sentences, _, opposed, missed, unknown = map(sum, zip(*expected.values()))
+    if len(examples) >= 200:
+        labelled = sum(label != "na" for anchor, *key in replies for label in lexicon[tuple(key)])
+        assert opposed + unknown <= 0.3 * labelled
+
+
+def test_word_odds_match_a_direct_model(spark):
+    """Texts made up so that negated words matter and one ties."""
+    rows = [("good day", "positive"), ("not bad at all", "positive"), ("bad day", "negative"), ("not good", "negative")]
+    model = train_sentiment(spark.createDataFrame(rows, "text string, label string"))
+    asked = ["good", "bad", "not good", "not bad", "day", "", "unheard of", None]
+    found = {r["text"]: (r["predicted"], r["known"]) for r in predict(
+        model, spark.createDataFrame([(t,) for t in asked], "text string")).collect()}
+    assert found == {"good": ("positive", True), "bad": ("negative", True), "not good": ("negative", True),
+                     "not bad": ("positive", True), "day": ("negative", True), "": ("negative", False),
+                     "unheard of": ("negative", False), None: ("negative", False)}
