@@ -25,6 +25,7 @@ from replytone.plans import threads as TH
 from replytone.plans import vocabulary as V
 from replytone.session import run_folder
 from replytone.sources.archive import partition_counts, read_partitioned, write_partitioned
+from replytone.sources.stages import StageFiles
 from replytone.sources.tables import Tables
 
 
@@ -99,6 +100,16 @@ def merged_reply_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.merged_reply_report(t.tweets, I.ingest_posts(t.landing_lines), t.timeline, _lexicon(t))
 
 
+def report_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report over newly landed files alone, in stages that pass their rows on as files.
+
+    The files of all stages are in a new folder under ``spark.checkpoint.dir``.
+    """
+    t = Tables(spark, tables_dir)
+    files = StageFiles(spark, run_folder(spark, "report-stages"))
+    return R.report_from_raw_files(files, I.ingest_posts(t.landing_lines), t.timeline, _lexicon(t))
+
+
 def yearly_report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly totals of the flagship report."""
     return R.yearly_report_summary(reply_sentiment_report(spark, tables_dir))

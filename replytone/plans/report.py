@@ -24,6 +24,8 @@ from replytone.operators.aggregates import count_sentiment
 from replytone.operators.filters import author_timeline, drop_header_rows, filter_language
 from replytone.operators.joins import join_anchor_counts, join_scores_by_text, semi_join_small
 from replytone.operators.sentiment import Scorer
+from replytone.sources.csv_io import scan_csv_schema, write_csv
+from replytone.sources.stages import StageFiles
 
 # The tracked account whose posts are the anchors.
 FOUNDER = "qorvane_lead"
@@ -122,6 +124,14 @@ def clean_reply_report(posts: DataFrame, timeline: DataFrame, scorer: Scorer,
     return report_from_replies(clean_anchors(timeline, account), replies, scorer)
 
 
+def typed_ids(records: DataFrame) -> DataFrame:
+    """``id, conversation_id, tweet`` of parsed records whose ids cast to bigint."""
+    return (records.select(F.col("id").try_cast("bigint").alias("id"),
+                           F.col("conversation_id").try_cast("bigint").alias("conversation_id"),
+                           "tweet")
+            .where(F.col("id").isNotNull() & F.col("conversation_id").isNotNull()))
+
+
 def merged_reply_report(posts: DataFrame, records: DataFrame, timeline: DataFrame, scorer: Scorer,
                         account: str = FOUNDER) -> DataFrame:
     """The report over archive posts and newly landed records together.
@@ -129,15 +139,32 @@ def merged_reply_report(posts: DataFrame, records: DataFrame, timeline: DataFram
     ``records`` are parsed landing records (all fields text); those whose id
     or conversation id do not cast to bigint are skipped.
     """
-    landed = (records.select(F.col("id").try_cast("bigint").alias("id"),
-                             F.col("conversation_id").try_cast("bigint").alias("conversation_id"),
-                             "tweet")
-              .where(F.col("id").isNotNull() & F.col("conversation_id").isNotNull()))
-    both = posts.select("id", "conversation_id", "tweet").unionByName(landed)
+    both = posts.select("id", "conversation_id", "tweet").unionByName(typed_ids(records))
     return report_from_replies(clean_anchors(timeline, account),
                                extract_replies(both, timeline, account), scorer)
 
 
+def report_from_raw_files(files: StageFiles, records: DataFrame, timeline: DataFrame, scorer: Scorer,
+                          account: str = FOUNDER, offset_hours: float = LOCAL_OFFSET_HOURS) -> DataFrame:
+    """The report over raw records alone, built in stages that each read what the one before wrote.
+
+    ``records`` are parsed lines of scraped files (all fields text); those whose id or conversation id
+    does not cast to bigint are skipped. Anchors, replies, scores, scores with their anchors and
+    counts stay in ``files``, and so does the report, as CSV with a header.
+    """
+    anchors = files.keep("anchors", clean_anchors(timeline, account, offset_hours))
+    ids = anchors.select("anchor_id").distinct()
+    replies = files.keep("replies", semi_join_small(typed_ids(records), ids, "conversation_id", "anchor_id").select(
+        F.col("conversation_id").alias("anchor_id"), F.col("id").alias("reply_id"), F.col("tweet").alias("text")))
+    scores = files.keep("scores", score_replies(replies, scorer))
+    attached = files.keep("attached-scores", replies.join(scores, ["reply_id", "text"]).select(
+        "reply_id", "anchor_id", "labels").distinct())
+    counts = files.keep("counts", count_reply_sentiment(attached))
+    report = join_anchor_counts(anchors, counts)
+    write_csv(report, f"{files.folder}/report", header=True)
+    return scan_csv_schema(files.spark, f"{files.folder}/report", report.schema, header=True)
+
+
 def long_route_report(posts: DataFrame, timeline: DataFrame, scorer: Scorer,
                       account: str = FOUNDER) -> DataFrame:
     """The report built by scoring distinct texts and joining labels back through the text.

@@ -30,3 +30,13 @@ POST_BIGINT_FIELDS = (
     "id", "conversation_id", "created_at", "user_id",
     "replies_count", "retweets_count", "likes_count",
 )
+
+# Tables that can also come as CSV files with a header.
+CSV_TABLES = {
+    "questions": "id bigint, owner_user_id bigint, creation_date timestamp, closed_date timestamp, score int, "
+                 "title string, body string",
+    "answers": "id bigint, owner_user_id bigint, creation_date timestamp, parent_id bigint, score int, "
+               "is_accepted_answer boolean, body string",
+    "sentiment_examples": "example_id bigint, text string, label string",
+    "lexicon": "word string, weight int",
+}

@@ -12,9 +12,10 @@ no trimming), a linear, codegen-friendly parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replytone.functions.times import valid_date
 from replytone.schemas import POST_FIELDS, RAW_POST_DDL
 
 N_POST_FIELDS = len(POST_FIELDS)
@@ -78,16 +79,22 @@ def parse_records(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_
 def read_raw_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw text files as ``(file_name, line_no, line)``, one row per physical line.
 
-    Each file is read whole so that line numbers are exact; scraped files are
-    one search window each, small enough for one task. A final line break
-    does not start another line; a trailing ``\\r`` is removed.
+    Folders are read with all folders in them. Large files are read by many tasks: each counts
+    the lines of its own block of a file, and a line's number is its place in the block plus the
+    lines of the blocks before. A final line break does not start another line; a trailing ``\\r``
+    and a byte-order mark are removed.
     """
-    files = spark.read.text(paths, wholetext=True)
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (files.select(F.col("_metadata.file_path").alias("file_name"),
-                         F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    F.regexp_replace("line", r"\r\z", "").alias("line")))
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+    rows = text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = text.groupBy(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block")).agg(
+        F.count(F.lit(1)).alias("n"))
+    before = blocks.select("file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("at"))
+    return rows.withColumn("place", place).join(before, ["file_name", "block"]).select(
+        "file_name", (F.col("before") + F.col("place")).alias("line_no"), "line")
 
 
 def cast_post_types(records: DataFrame) -> DataFrame:
@@ -109,6 +116,20 @@ def read_posts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return parse_records(read_raw_lines(spark, paths))
 
 
+def read_archive(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw scraped CSV files as the post archive: typed posts with the search that returned them.
+
+    ``search_since`` and ``search_keyword`` come from the file's name, ``source_file`` is its name with
+    the folder it lies in.
+    """
+    posts = cast_post_types(read_posts(spark, paths)).withColumn("video", F.col("video").try_cast("int"))
+    name = F.url_decode("file_name")
+    return posts.select(
+        *POST_FIELDS, F.nullif(F.regexp_extract(name, r"keyword=([^/]*)\.csv", 1), F.lit("")).alias("search_keyword"),
+        valid_date(F.regexp_extract(name, r"([0-9]{4}-[0-9]{2}-[0-9]{2})_[^/]*$", 1)).alias("search_since"),
+        F.regexp_extract(name, r"([^/]*/[^/]*)$", 1).alias("source_file"))
+
+
 def union_archives(*archives: DataFrame) -> DataFrame:
     """All rows of overlapping archives (``UNION ALL`` by column name); duplicates stay for dedup."""
     out = archives[0]

@@ -71,7 +71,8 @@ def test_raw_lines_round_trip(spark, scratch):
             fh.write("\n".join(body) + "\n")
     back = read_raw_lines(spark, f"{scratch}/raw")
     got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in back.collect())
-    want = sorted((f"f{names.index(r.file_name)}.csv", r.line_no, r.line)
+    # The byte-order mark that some files start with is no part of their text.
+    want = sorted((f"f{names.index(r.file_name)}.csv", r.line_no, r.line.removeprefix("\ufeff"))
                   for r in lines.where(F.col("file_name").isin(names)).collect())
     assert got == want
 
