@@ -26,8 +26,6 @@ MAX_TOKENS = 2048
 END_ID = 1
 # Cost of a stretch of n tokens: n + QUADRATIC * n * n.
 QUADRATIC = 1 / 4096
-# Sequences looked at before a stretch is cut to fill one of them.
-_LOOKS = 24
 
 
 def room_for(total: int, size: int) -> list[int]:
@@ -42,9 +40,8 @@ def assign(lengths: np.ndarray, size: int) -> list[tuple[int, int, int, int, int
     Every token of every document lies in exactly one piece, and the pieces of a
     sequence follow each other without gaps.
     """
-    room = room_for(int(lengths.sum()), size)
-    used = [0] * len(room)
-    cheapest = [(0.0, i) for i in range(len(room))]
+    left = np.array(room_for(int(lengths.sum()), size), np.int64)
+    used, cost = np.zeros(len(left), np.int64), np.zeros(len(left))
     # Longest stretch first; one longer than a sequence counts as a sequence's length.
     waiting = [(-min(int(n), size), doc, 0, int(n)) for doc, n in enumerate(lengths) if n]
     heapq.heapify(waiting)
@@ -52,23 +49,14 @@ def assign(lengths: np.ndarray, size: int) -> list[tuple[int, int, int, int, int
     while waiting:
         _, doc, start, rest = heapq.heappop(waiting)
         want = min(rest, size)
-        passed = []
-        while cheapest:
-            cost, sequence = heapq.heappop(cheapest)
-            if room[sequence] - used[sequence] >= want:
-                break
-            passed.append((cost, sequence))
-            if len(passed) == _LOOKS or not cheapest:
-                best = max(range(len(passed)), key=lambda i: room[passed[i][1]] - used[passed[i][1]])
-                cost, sequence = passed.pop(best)
-                break
-        for other in passed:
-            heapq.heappush(cheapest, other)
-        length = min(want, room[sequence] - used[sequence])
-        pieces.append((doc, start, length, sequence, used[sequence]))
+        fits = np.flatnonzero(left >= want)
+        # Only when no sequence has room for it is a stretch cut, to fill the one with the most.
+        sequence = int(fits[cost[fits].argmin()] if len(fits) else left.argmax())
+        length = min(want, int(left[sequence]))
+        pieces.append((doc, start, length, sequence, int(used[sequence])))
         used[sequence] += length
-        if used[sequence] < room[sequence]:
-            heapq.heappush(cheapest, (cost + length + QUADRATIC * length * length, sequence))
+        left[sequence] -= length
+        cost[sequence] += length + QUADRATIC * length * length
         if rest > length:
             heapq.heappush(waiting, (-min(rest - length, size), doc, start + length, rest - length))
     return pieces

@@ -23,8 +23,8 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _OTHER_SPACE = re.compile("[\\t\\v\\f\\r\\x1c-\\x1f\\x85\\xa0\\u1680\\u180e\\u2000-\\u200b\\u2028\\u2029\\u202f\\u205f\\u3000\\ufeff]")
 _MAY_HAVE_IT = np.zeros(256, bool)
 _MAY_HAVE_IT[[0x09, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3, 0xEF]] = True
-# Pieces that a worker remembers, at about 30 bytes each.
-_MAX_PIECES = 2_000_000
+# Memory for the pieces that a worker remembers; those of one more slice of texts may come on top.
+CACHE_BYTES = 32 << 20
 
 
 def default_tokenizer() -> str:
@@ -32,8 +32,8 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE_FILE)
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Byte strings and ids of a tokenizer file's ordinary tokens.
+def read_ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Byte strings and ids of a tokenizer file's ordinary tokens, and its added tokens with theirs.
 
     The file writes each byte as one printable character: itself where it is one
     in Latin-1, else the next free character from U+0100 on.
@@ -43,9 +43,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     byte_of = {chr(b): b for b in printable}
     byte_of |= {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-    added = {token["content"] for token in spec["added_tokens"]}
+    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
     return {bytes(byte_of[c] for c in token): i
-            for token, i in spec["model"]["vocab"].items() if token not in added}
+            for token, i in spec["model"]["vocab"].items() if token not in added}, added
 
 
 class ByteBpe:
@@ -54,9 +54,11 @@ class ByteBpe:
     def __init__(self, path: str):
         import tiktoken
 
-        ranks = read_ranks(path)
+        ranks, added = read_ranks(path)
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT,
-                                           mergeable_ranks=ranks, special_tokens={})
+                                           mergeable_ranks=ranks, special_tokens=added)
+        # Added tokens keep their one id wherever a text has them.
+        self._added = [token.encode() for token in added]
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
             self._token_bytes[i] = len(token)
@@ -68,6 +70,20 @@ class ByteBpe:
         self._counts = np.empty(0, np.int64)
         self._pool = np.empty(0, np.uint32)
 
+    def cached_bytes(self) -> int:
+        """Memory that remembered pieces take."""
+        return self._hashes.nbytes + self._begins.nbytes + self._counts.nbytes + self._pool.nbytes
+
+    def _added_at(self, data: np.ndarray) -> np.ndarray:
+        """Where added tokens start, in order."""
+        found, text = [], data.tobytes()
+        for token in self._added:
+            at = text.find(token)
+            while at >= 0:
+                found.append(at)
+                at = text.find(token, at + len(token))
+        return np.array(sorted(found), np.int64)
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids (unsigned 32-bit) of all texts end to end, and the offsets between texts."""
         if not len(data):
@@ -76,7 +92,7 @@ class ByteBpe:
         starts, ends = cuts[:-1], cuts[1:]
         hashes, first, which = np.unique(hash_words(data, starts, ends, fold_case=False),
                                          return_index=True, return_inverse=True)
-        if len(self._hashes) + len(hashes) > _MAX_PIECES:
+        if self.cached_bytes() > CACHE_BYTES:
             self._forget()
         at = np.searchsorted(self._hashes, hashes)
         known = np.zeros(len(hashes), bool)
@@ -104,7 +120,10 @@ class ByteBpe:
         edge[after - 1] = True
         edge[after[data[after - 1] == 0x0A]] = True
         edge[1:-1] |= space[1:] & ~space[:-1]
+        whole = np.unique(np.searchsorted(offsets, self._added_at(data), side="right") - 1)
         odd = np.unique(np.searchsorted(offsets, np.flatnonzero(_MAY_HAVE_IT[data]), side="right") - 1)
+        for i in whole:
+            edge[offsets[i]:offsets[i + 1]] = False
         for i in odd:
             text = data[offsets[i]:offsets[i + 1]]
             if _OTHER_SPACE.search(text.tobytes().decode("utf-8", "replace")):
@@ -121,6 +140,8 @@ class ByteBpe:
         odd = np.zeros(len(data) + 1, np.int64)
         np.cumsum(_MAY_HAVE_IT[data], out=odd[1:])
         plain &= odd[starts] == odd[ends]
+        added = self._added_at(data)
+        plain &= np.searchsorted(added, starts) == np.searchsorted(added, ends)
         counts = np.zeros(len(starts), np.int64)
         ids, order = [], []
         group = np.flatnonzero(plain)
@@ -134,7 +155,7 @@ class ByteBpe:
             order.append(group)
         for i in np.flatnonzero(~plain):
             text = data[starts[i]:ends[i]].tobytes().decode("utf-8", "replace")
-            found = np.asarray(self._encoding.encode_ordinary(text), np.uint32)
+            found = np.asarray(self._encoding.encode(text, allowed_special="all"), np.uint32)
             counts[i] = len(found)
             ids.append(found)
             order.append([i])
