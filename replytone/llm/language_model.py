@@ -22,7 +22,11 @@ from replytone.llm.text_arrays import LOWER, buffer_of, find_words, hash_words,
 CONTEXT = 5
 # Taken from the count of every byte a context has seen, and given to those it hasn't.
 DISCOUNT = 0.4
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 32 << 20
+# Text of a block that is taken apart at once; each of its bytes needs some hundred in between.
+COUNTED_BYTES = 2 << 20
+# Distinct items that wait, at least, before they are merged with those found before.
+_WAITING = 1 << 20
 
 # Bytes that UTF-8 never uses stand for what precedes a text and for its end.
 _BEFORE, _END = 0xFE, 0xFF
@@ -157,16 +161,25 @@ def byte_scores(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> n
 
 def _count(key, table):
     """Distinct byte strings and words of a block, with their counts in texts to learn from."""
-    found, counts = [], []
-    for batch in slices(table.to_batches(), "text"):
+    found, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+
+    def merge():
+        items, which = np.unique(np.concatenate(found), return_inverse=True)
+        merged = np.bincount(which, np.concatenate(counts), len(items)).astype(np.int64)
+        found[:], counts[:] = [items], [merged]
+
+    for batch in slices(table.to_batches(), "text", COUNTED_BYTES):
         learn = np.asarray(batch.column("learn").to_numpy(zero_copy_only=False), bool)
         for part in (_strings, _words):
             items, owner = part(*_folded(batch.column("text")))
             distinct, which = np.unique(items, return_inverse=True)
             found.append(distinct)
-            counts.append(np.bincount(which, learn[owner], len(distinct)))
-    items, which = np.unique(np.concatenate(found), return_inverse=True)
-    n = np.bincount(which, np.concatenate(counts), len(items)).astype(np.int64)
+            counts.append(np.bincount(which, learn[owner], len(distinct)).astype(np.int64))
+        # Merged as they come, so that little more than the distinct ones is kept.
+        if sum(map(len, found[1:])) > max(len(found[0]), _WAITING):
+            merge()
+    merge()
+    items, n = found[0], counts[0]
     return pa.table({"item": items.view(np.int64), "place": n << _BLOCK_BITS | key[0].as_py()})
 
 

@@ -43,12 +43,39 @@ def test_byte_bpe_ids_equal_the_tokenizer(texts):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizing.default_tokenizer())
-    plain.encode_special_tokens = True
     ids, offsets = tokenizing.load(tokenizing.default_tokenizer()).encode(*buffer_of(pa.array(texts)))
     for i, text in enumerate(texts):
         assert ids[offsets[i]:offsets[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_remembered_pieces_stay_within_their_memory(monkeypatch):
+    """Made-up texts with a no-break space, each of which is one piece."""
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 100_000)
+    bpe = tokenizing.ByteBpe(tokenizing.default_tokenizer())
+    for i in range(60):
+        bpe.encode(*buffer_of(pa.array([f"{i} {j}\u00a0" + "some words " * 100 for j in range(20)])))
+        assert bpe.cached_bytes() < 250_000
+
+
+def test_added_tokens_in_any_place():
+    from tokenizers import Tokenizer
+
+    plain, bpe = Tokenizer.from_file(tokenizing.default_tokenizer()), tokenizing.load(tokenizing.default_tokenizer())
+    end = "<|endoftext|>"
+    rows = [end, f" {end}", f"a {end} b", f"{end}{end}\n x", f"plain <|endof text", f"x{end[:-1]}", f"é {end}\u00a0", "a b"]
+    ids, offsets = bpe.encode(*buffer_of(pa.array(rows)))
+    for i, text in enumerate(rows):
+        assert ids[offsets[i]:offsets[i + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_stretches_go_to_the_cheapest_sequence_with_room():
+    rng = np.random.default_rng(4)
+    lengths = np.concatenate([np.full(60, 100), rng.integers(1, 90, 300)])
+    pieces = packing.assign(lengths, 128)
+    # Sequences with room for 100 tokens are there for all of them, however many are fuller already.
+    assert all(length == 100 for doc, _, length, *_ in pieces if doc < 60)
+
+
 def test_piece_ids_equal_the_library_and_decode(spark, docs, texts):
     from sentencepiece import SentencePieceProcessor
 
@@ -213,6 +240,20 @@ def test_byte_scores_are_probabilities():
         assert np.isclose((10 ** scores[np.isin(asked, every)]).sum(), 1)
 
 
+@pytest.mark.parametrize("block_bytes", [16 << 20, 5000])
+def test_language_model_counts_words(docs, texts, monkeypatch, block_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    low = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)} | dict.fromkeys("\t\n\v\f\r", " "))
+    tokens = [[w for w in (t or "").translate(low).split(" ") if w] + [None] for t in texts]
+    counts = Counter(w for i, words in enumerate(tokens) if i % 7 != 2 for w in words)
+    total = sum(counts.values())
+    for row in language_model.score(docs, docs["doc_id"] % 7 != 2).collect():
+        words = tokens[row["doc_id"]]
+        expected = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+        assert (row["n_tokens"], row["train_tokens"]) == (len(words), total)
+        assert row["n_known"] == sum(counts[w] > 0 for w in words) and np.isclose(row["base_score"], expected)
+
+
 def test_language_model_on_odd_rows(docs, texts):
     rows = language_model.score(docs, docs["doc_id"] % 7 != 2).collect()
     assert len(rows) == len(texts) and all(np.isfinite(r["score"]) and r["score"] < 0 for r in rows)
