@@ -22,6 +22,7 @@ from replytone.plans import modelled as M
 from replytone.plans import report as R
 from replytone.plans import split_posts as SP
 from replytone.plans import threads as TH
+from replytone.plans import topics as T
 from replytone.plans import vocabulary as V
 from replytone.session import run_folder
 from replytone.sources.archive import partition_counts, read_partitioned, write_partitioned
@@ -335,6 +336,12 @@ def keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TH.keyword_sentiment(t.tweets, _lexicon(t))
 
 
+def reply_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics of the English replies, with their main words and tone."""
+    t = Tables(spark, tables_dir)
+    return T.reply_topics(t.tweets, t.timeline, _lexicon(t))
+
+
 def coordinated_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of accounts that post equal texts within an hour of each other."""
     return CA.coordinated_accounts(Tables(spark, tables_dir).tweets)
