@@ -222,4 +222,5 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-    return files.select("name").repartition("name").mapInArrow(run, RECORDS)
+    # Spark would merge partitions by the size of the names, so it is told how many there are.
+    return files.select("name").repartition(max(1, files.count()), "name").mapInArrow(run, RECORDS)

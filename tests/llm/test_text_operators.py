@@ -274,6 +274,20 @@ def test_top_scores_with_ties_and_unusable_vectors(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_top_scores_with_large_components(spark):
+    """Made-up vectors whose scores need more than 53 bits, and one whose scores need more than 64."""
+    rng = np.random.default_rng(5)
+    vectors = {i: (rng.normal(0, 1e7 if i % 3 else 1, 4)).tolist() for i in range(60)} | {60: [1e30, -1e30, 0.0, 1.0]}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    top = (1 << 63) - 1
+    whole = {i: [max(-top, min(top, int(np.floor(x * 256)))) for x in v] for i, v in vectors.items()}
+    expected = []
+    for i in range(0, 61, 10):
+        scores = {j: max(-top, min(top, sum(a * b for a, b in zip(whole[i], whole[j])))) for j in whole if j != i}
+        expected += [(i, k + 1, j, scores[j]) for k, j in enumerate(sorted(scores, key=lambda j: (-scores[j], j))[:5])]
+    assert sorted(map(tuple, top_scores.top_k(frame.where("vec_id % 10 = 0"), frame, 5).collect())) == expected
+
+
 def test_archives_give_pages_back(spark, scratch):
     page = "<p>" + "é" * 800
     rows = [(1, "http://a/ b", page), (2, None, page), (3, "u", None), (4, "u", "short"), (5, "u", "short"),
@@ -281,6 +295,7 @@ def test_archives_give_pages_back(spark, scratch):
     frame = spark.createDataFrame(rows, "page_id long, url string, html string")
     manifest = warc.write(frame, f"{scratch}/archive", file_bytes=2000)
     assert manifest.count() > 3
+    assert warc.read(spark, f"{scratch}/archive").rdd.getNumPartitions() == manifest.count()
     found = {r["page_id"]: r for r in warc.read(spark, f"{scratch}/archive").collect()}
     assert len(found) == len(rows)
     for i, _, html in rows:
