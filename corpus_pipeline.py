@@ -25,9 +25,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_regular_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    key = F.xxhash64("doc_id", "text")
-    judged = quality_rules.judge(docs.select(key.alias("key"), "text", "lang"), id_col="key")
-    return docs.join(judged.where("kept").select("key"), key == F.col("key"), "left_semi")
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    judged = quality_rules.judge(keyed.select("_row_key", "text", "lang"), id_col="_row_key")
+    return keyed.join(judged.where("kept").select("_row_key"), "_row_key", "left_semi").select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
