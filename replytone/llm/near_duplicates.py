@@ -6,11 +6,13 @@ two of its count, so a signature costs little more than one random number per sh
 Texts that agree in a band of their signatures are candidates, and the exact overlap of
 their bags decides.
 
-Texts with the same words are one text from the start. In a bucket of candidates, each
-text is compared with a few leaders instead of with all others. Leaders are texts that share
-bands with many, as a text that many others were edited from does; two bits of each signature
-value tell which of them are the most alike. That connects most texts at little cost. Then all
-candidates that are not yet connected are compared with each other.
+Texts with the same words are one text from the start. In a bucket of candidates, each text
+is compared with a few leaders instead of with all others: texts that share bands with many,
+as a text that many others were edited from does. That connects most texts at little cost.
+
+The texts of buckets that are still not connected are then searched exactly. Texts of some
+similarity must share one of their rarest shingles, so only texts that do are compared,
+and a passage that thousands of them repeat costs nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replytone.llm.storage import written
@@ -30,11 +32,9 @@ WORDS_PER_SHINGLE = 5
 MIN_SIMILARITY = 0.8
 # 16 bands of 4 values: two texts at similarity 0.8 share a band with probability 0.9998.
 BANDS, ROWS = 16, 4
-# Rounds with leaders, leaders of each bucket after the first round, and how many of those that it
-# meets a text is compared with. These only save work: what they leave apart is compared afterwards.
-ROUNDS, LEADERS, COMPARED = 2, 32, 4
-# Larger buckets are compared in blocks with so many texts on each side, so many shingles at a time.
-SMALL_BUCKET, BLOCK, ELEMENTS = 64, 256, 4096
+# Rounds with leaders, and how many of them lead a bucket once some of its texts are connected. These
+# only save work: what they leave apart is searched afterwards.
+ROUNDS, LEADERS = 3, 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SIZE = BANDS * ROWS
@@ -119,22 +119,8 @@ def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared / np.maximum(np.bincount(owner[first], np.maximum(in_left, in_right), count), 1)
 
 
-def _two_bits(signature: np.ndarray) -> list[pa.Array]:
-    """Two long columns with a bit each of every signature value."""
-    bits = mix(signature)
-    return [pa.array(np.packbits((bits >> np.uint64(i) & np.uint64(1)).astype(bool), axis=1).view(np.int64).ravel())
-            for i in (0, 1)]
-
-
-def _least_agreement(threshold: float) -> int:
-    """How many values agree in two bits for all but some 1 in 100,000 pairs of that similarity."""
-    agree = threshold + (1 - threshold) / 4
-    return int(_SIZE * agree - 4.5 * np.sqrt(_SIZE * agree * (1 - agree)))
-
-
 def _signed(rows: DataFrame) -> DataFrame:
-    """Columns ``id``, ``key``, ``row``, the hash ``c1``, ``c2`` of the words, two bits ``s1``, ``s2``
-    of each signature value, and the hash of each band."""
+    """Columns ``id``, ``key``, ``row``, the hash ``c1``, ``c2`` of the words, and the hash of each band."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             count = batch.num_rows
@@ -149,13 +135,13 @@ def _signed(rows: DataFrame) -> DataFrame:
             hashes = [pa.array(_content(words, word_owner, count, seed).view(np.int64), mask=empty)
                       for seed in (1, 2)]
             yield pa.record_batch({
-                "id": batch.column("id"), "key": batch.column("key"), "row": batch.column("row"), "c1": hashes[0], "c2": hashes[1],
-                **dict(zip(("s1", "s2"), _two_bits(signature), strict=True)),
+                "id": batch.column("id"), "key": batch.column("key"), "row": batch.column("row"),
+                "c1": hashes[0], "c2": hashes[1],
                 "bands": pa.ListArray.from_arrays(
                     np.arange(0, count * BANDS + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel())})
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, key long, row long, c1 long, c2 long, s1 long, s2 long, bands array<bigint>")
+    return rows.mapInArrow(run, f"id {kind}, key long, row long, c1 long, c2 long, bands array<bigint>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -166,110 +152,95 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
                 close = similarity(part.column("left"), part.column("right")) >= threshold
                 yield part.select(["a", "b"]).filter(pa.array(close))
 
-    # Many texts meet few leaders. Once written, the leaders' texts have a known size, and Spark
-    # sends them to the others if they are small.
-    pairs = written(pairs, "pairs")
+    # The text that many pairs share comes first: its copies lie side by side and compress well.
+    right = texts.select(F.col("key").alias("b"), F.col("text").alias("right"))
     left = texts.select(F.col("key").alias("a"), F.col("text").alias("left"))
-    right = written(texts.select(F.col("key").alias("b"), F.col("text").alias("right")).join(
-        pairs.select("b").distinct(), "b", "left_semi"), "leader-texts")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
+    return written(pairs, "pairs").join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(
         run, "a long, b long")
 
 
-def _differ(*bits: str) -> Column:
-    """In how many values two texts differ by their two bits: columns s1, s2 of one, then of the other."""
-    s1, s2, t1, t2 = map(F.col, bits)
-    return F.bit_count(s1.bitwiseXOR(t1).bitwiseOR(s2.bitwiseXOR(t2)))
-
-
-def _likely_pairs(placed: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """Pairs (a, b) of a text and a leader out of another part of its bucket.
+def _leader_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of a text and a leader out of another part of its largest open bucket.
 
     The largest part of a bucket leads, so few texts are left to compare. Its texts are dealt
     to ``LEADERS`` seats, anew each turn; in each, the one that met the most texts leads.
     """
-    parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+    seats = placed.groupBy("bucket", "part", F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(LEADERS)).alias("seat")).agg(
+        F.count("*").alias("n"), F.max(F.struct("met", "key")).alias("leader"))
+    parts = seats.groupBy("bucket", "part").agg(
+        F.sum("n").alias("n"), F.max("leader").alias("first"), F.collect_list("leader.key").alias("leaders"))
     leading = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", F.xxhash64("part", F.lit(turn)).alias("draw"), "part")).alias("top"),
-        F.count("*").alias("parts")).where("parts > 1").select("bucket", F.col("top.part").alias("of"))
-    open_buckets = placed.join(leading, "bucket")
-    seat = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(LEADERS)).alias("seat")
-    leaders = open_buckets.where("part = of").groupBy("bucket", seat).agg(
-        F.max(F.struct("met", "key", "s1", "s2")).alias("top")).select(
-        "bucket", F.col("top.key").alias("b"), F.col("top.s1").alias("t1"), F.col("top.s2").alias("t2"))
-    differ = _differ("s1", "s2", "t1", "t2")
-    pairs = open_buckets.where("part <> of").join(leaders, "bucket").select(
-        F.col("key").alias("a"), "b", "of", differ.alias("differ")).where(
-        F.col("differ") <= _SIZE - _least_agreement(threshold))
-    # One link joins a text to a part, so the most alike will do here.
-    best = pairs.groupBy("a", "of").agg(F.collect_set(F.struct("differ", "b")).alias("found"))
-    return best.select("a", F.explode(F.slice(F.array_sort("found"), 1, COMPARED)).alias("pair")).select("a", "pair.b")
-
-
-def _close_in_block(block: pa.Table, threshold: float) -> pa.Table:
-    """Pairs (a, b) of similar texts, a from the block's rows and b from its columns: one pair at
-    least for any two parts that have some."""
-    block = block.combine_chunks()
-    count = block.num_rows
-    shingles, owner, *_ = _shingles(block.column("text").combine_chunks())
-    # The n-th copy of a shingle is an element of its own, so that bags are compared as sets.
-    shingles, owner, copies = _bags(shingles, owner)
-    nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-    elements, owner = mix(np.repeat(shingles, copies) + nth.astype(np.uint64) * _STEP), np.repeat(owner, copies)
-    size = np.bincount(owner, minlength=count)
-    in_row = block.column("in_row").to_numpy()
-    rows, columns = np.flatnonzero(in_row), np.flatnonzero(~in_row)
-    place = np.zeros(count, np.int64)
-    place[rows], place[columns] = np.arange(len(rows)), np.arange(len(columns))
-    common = np.intersect1d(elements[in_row[owner]], elements[~in_row[owner]])
-    shared = np.zeros((len(rows), len(columns)))
-    at = np.searchsorted(common, elements)
-    known = at < len(common)
-    known[known] = common[at[known]] == elements[known]
-    order = np.flatnonzero(known)[np.argsort(at[known], kind="stable")]
-    for first in range(0, len(common), ELEMENTS):
-        some = order[slice(*np.searchsorted(at[order], (first, first + ELEMENTS)))]
-        has = [np.zeros((len(side), ELEMENTS), np.float32) for side in (rows, columns)]
-        for side, mine in zip(has, (some[in_row[owner[some]]], some[~in_row[owner[some]]]), strict=True):
-            side[place[owner[mine]], at[mine] - first] = 1
-        shared += has[0] @ has[1].T
-    close = shared / np.maximum(size[rows][:, None] + size[columns] - shared, 1) >= threshold
-    _, part = np.unique(block.column("part").to_numpy(), return_inverse=True)
-    a, b = np.nonzero(close & (part[rows][:, None] != part[columns]))
-    a, b = rows[a], columns[b]
-    _, one = np.unique(part[a] * count + part[b], return_index=True)
-    key = block.column("key").to_numpy()
-    return pa.table({"a": key[a[one]], "b": key[b[one]]})
+        F.max(F.struct("n", "first", "part", "leaders")).alias("top"), F.sum("n").alias("n"),
+        F.count("*").alias("parts")).where("parts > 1")
+    outside = placed.select("bucket", "key", "part").join(leading, "bucket").where("part <> top.part")
+    return outside.groupBy("key").agg(F.max(F.struct("n", "bucket", "top.leaders")).alias("met")).select(
+        F.col("key").alias("a"), F.explode("met.leaders").alias("b"))
 
 
-def _left_apart(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between all parts that similar texts of a shared bucket connect.
+def _elements(texts: DataFrame) -> DataFrame:
+    """``key``, ``part`` and the shingles of each text; the n-th copy of a shingle is an element of its
+    own, so that bags are compared as sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            shingles, owner, *_ = _shingles(batch.column("text"))
+            shingles, owner, copies = _bags(shingles, owner)
+            nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+            elements, owner = mix(np.repeat(shingles, copies) + nth.astype(np.uint64) * _STEP), np.repeat(owner, copies)
+            elements = elements[np.argsort(owner, kind="stable")]
+            ends = np.cumsum(np.bincount(owner, minlength=batch.num_rows))
+            yield pa.record_batch({
+                "key": batch.column("key"), "part": batch.column("part"),
+                "elements": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), elements.view(np.int64))})
+
+    return texts.select("key", "part", "text").mapInArrow(run, "key long, part long, elements array<bigint>")
+
 
-    In small buckets, texts are paired. In large ones, those outside the largest part meet all of
-    the bucket in blocks of about ``BLOCK`` by ``BLOCK``, so no task has a whole large bucket.
+def _rarest(bags: DataFrame, threshold: float) -> DataFrame:
+    """The elements by which a text can be found: ``element``, ``key``, ``part``, ``size`` and ``place``.
+
+    Put in one order for all texts, two sets of that similarity share an element among the first
+    fifth (at 0.8) of each. Elements that occur in one part only link nothing and come first, then
+    rare ones.
     """
-    parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-    sizes = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("parts")).where(
-        "parts > 1").select("bucket", "n", F.col("top.part").alias("of"), F.ceil(F.col("n") / BLOCK).alias("columns"),
-                            F.ceil((F.col("n") - F.col("top.n")) / BLOCK).alias("rows"))
-    buckets = written(placed.join(sizes, "bucket"), "open-buckets")
-
-    left = buckets.where(F.col("n") <= SMALL_BUCKET).select("bucket", F.col("key").alias("a"), F.col("part").alias("of"), "s1", "s2")
-    right = left.toDF("bucket", "b", "part", "t1", "t2")
-    pairs = left.join(right, "bucket").where((F.col("of") != F.col("part")) & (F.col("a") < F.col("b")) & (
-        _differ("s1", "s2", "t1", "t2") <= _SIZE - _least_agreement(threshold))).select("a", "b").distinct()
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        other_seats = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
-        return side.select("bucket", "key", "part", F.lit(own == "rows").alias("in_row"),
-                           F.pmod(F.xxhash64("key"), F.col(own)).alias(own), F.explode(other_seats).alias(other))
-
-    large = buckets.where(F.col("n") > SMALL_BUCKET)
-    blocks = dealt(large.where("part <> of"), "rows", "columns").unionByName(dealt(large, "columns", "rows"))
-    linked = blocks.join(texts, "key").groupBy("bucket", "rows", "columns").applyInArrow(
-        lambda block: _close_in_block(block, threshold), "a long, b long")
-    return _similar(pairs, texts, threshold).union(linked)
+    each = bags.select("key", "part", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    linking = each.groupBy("element").agg(
+        F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    placed = each.join(linking.select("element", "n"), "element").groupBy("key", "part", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "element"))).alias("found"))
+    return placed.select("key", "part", "size", F.size("found").alias("linking"), F.posexplode("found")).select(
+        "key", "part", "size", "col.element", (F.col("size") - F.col("linking") + F.col("pos")).alias("place")).where(
+        F.col("place") <= F.col("size") * (1 - threshold) + 1e-6)
+
+
+def _sharing_rare(rare: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of different parts that can be that similar, by the rare elements they share."""
+    # Sets of that similarity share this part of both their sizes. In the smaller set, the first element
+    # that they share comes so early that it leaves room for the others.
+    need = threshold / (1 + threshold)
+    rare = rare.withColumn("early", F.col("place") <= F.col("size") * (1 - 2 * need) + 1e-6)
+    parts = rare.groupBy("element", "part").agg(F.count("*").alias("n"), F.max("early").alias("early"))
+    largest = parts.groupBy("element").agg(
+        F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"), F.max("early").alias("any_early")).where(
+        "parts > 1 AND any_early").select("element", F.col("top.part").alias("largest"))
+    known = written(rare.join(largest, "element").select(
+        "element", "key", "part", "size", "place", "early", (F.col("part") != F.col("largest")).alias("outside")), "rare")
+    other = known.toDF("element", *(f"other_{name}" for name in known.columns[1:]))
+    fits = (F.col("part") != F.col("other_part")) & (
+        F.struct("size", "key") < F.struct("other_size", "other_key")) & (
+        F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+        >= need * (F.col("size") + F.col("other_size")) - 1e-6)
+    # The texts of an element's largest part never meet each other.
+    pairs = known.where("early AND outside").join(other, "element").where(fits).union(
+        known.where("early AND NOT outside").join(other.where("other_outside"), "element").where(fits))
+    return pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
+
+
+def _left_apart(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between all similar texts of different parts, among texts of buckets with several."""
+    several = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    unsettled = placed.join(several, "bucket").select("key", "part").distinct()
+    bags = written(_elements(texts.join(unsettled, "key")), "bags")
+    return _similar(_sharing_rare(_rarest(bags, threshold), threshold), texts, threshold)
 
 
 def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
@@ -280,13 +251,14 @@ def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) ->
     # One row for each sequence of words, however many copies it has.
     worded = signed.where("c1 IS NOT NULL")
     nodes = worded.groupBy("c1", "c2").agg(
-        F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("s1", "s2", "bands")))
-    banded = nodes.select("key", "s1", "s2", F.explode("bands").alias("bucket"))
+        F.min("key").alias("key"), F.first("bands").alias("bands"))
+    banded = nodes.select("key", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = written(banded.join(buckets, "bucket").groupBy("key", "s1", "s2").agg(
+    members = written(banded.join(buckets, "bucket").groupBy("key").agg(
         F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets")), "candidates")
+    # Candidates grow with the texts, so their keys are never broadcast, however few they are.
     candidates = written(rows.select("key", "text").join(
-        members.select("key"), "key").dropDuplicates(["key"]), "candidate-texts")
+        members.select("key").hint("merge"), "key").dropDuplicates(["key"]), "candidate-texts")
 
     def placed() -> DataFrame:
         parts = members.withColumn("part", F.col("key")) if links is None else members.join(
@@ -296,7 +268,7 @@ def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) ->
 
     links = None
     for turn in range(ROUNDS):
-        found = _similar(_likely_pairs(placed(), turn, threshold), candidates, threshold)
+        found = _similar(_leader_pairs(placed(), turn), candidates, threshold)
         links = stars(found if links is None else found.union(links))
     links = stars(_left_apart(placed(), candidates, threshold).union(links))
 

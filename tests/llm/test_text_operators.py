@@ -188,6 +188,39 @@ def test_near_duplicates_beside_a_popular_text(spark, edits):
     assert pairs and not [(a, b) for a, b in pairs if group[a] != group[b]]
 
 
+def test_near_duplicates_leave_texts_of_one_template_apart(spark):
+    """Many texts share most of their words, but no two are similar enough; two late copies are."""
+    rng = random.Random(7)
+    template = [f"t{i}" for i in range(150)]
+    rows = [" ".join(template + [f"u{rng.randrange(10 ** 9)}" for _ in range(22)]) for _ in range(400)]
+    rows += [rows[5] + " end", rows[9].upper()]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    group = {r["doc_id"]: r["group_id"] for r in near_duplicates.group(frame).collect()}
+    assert group[400] == group[5] and group[401] == group[9]
+    assert len(set(group.values())) == 400
+
+
+def test_rare_elements_find_all_similar_sets(spark):
+    """The search behind the leaders alone, held against all pairs."""
+    rng = random.Random(9)
+    base = [[f"b{n}-{i}" for i in range(60)] for n in range(4)]
+    rows = []
+    for key in range(160):
+        words = list(base[key % 4])
+        for i in rng.sample(range(60), rng.randrange(4)):
+            words[i] = f"e{rng.randrange(30)}"
+        rows.append((key, key // 3, " ".join(words[rng.randrange(4):])))
+    texts = spark.createDataFrame(rows, "key long, part long, text string")
+    rare = near_duplicates._rarest(near_duplicates._elements(texts), 0.8)
+    found = {frozenset(pair) for pair in near_duplicates._sharing_rare(rare, 0.8).collect()}
+    left, right = np.triu_indices(len(rows), 1)
+    flat = np.array([text for *_, text in rows], object)
+    close = near_duplicates.similarity(pa.array(flat[left]), pa.array(flat[right])) >= 0.8
+    close = {frozenset((int(a), int(b))) for a, b in zip(left[close], right[close]) if a // 3 != b // 3}
+    # Pairs inside an element's largest part are of one part, so none of these may be missing.
+    assert close and close <= found
+
+
 def test_signatures_estimate_similarity():
     rng = random.Random(8)
     left = [sentence(rng, 150) for _ in range(80)]
