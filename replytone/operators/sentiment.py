@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +44,18 @@ class Scorer:
         raise NotImplementedError
 
     def distinct_labels(self, df: DataFrame, keys: list[str], text: str = "text",
-                        out: str = "labels") -> DataFrame:
-        """Distinct ``(keys..., labels)`` over the rows of ``df`` with non-null text."""
-        rows = df.where(F.col(text).isNotNull()).select(*keys, text)
-        return self.labels(rows, text, out).select(*keys, out).distinct()
+                        out: str = "labels", per_key: Sequence[Column] = ()) -> DataFrame:
+        """Distinct ``(keys..., labels)`` over the rows of ``df`` with non-null text.
+
+        ``per_key`` are named aggregates over all rows of a key, such as its first time; they
+        follow the labels as columns and need no second pass over ``df``.
+        """
+        rows = df.where(F.col(text).isNotNull())
+        if not per_key:
+            return self.labels(rows.select(*keys, text), text, out).select(*keys, out).distinct()
+        rows = self.labels(rows, text, out)
+        return rows.groupBy(*keys).agg(F.collect_set(out).alias("_labels"), *per_key).withColumn(
+            out, F.explode("_labels")).drop("_labels")
 
     def label_expr(self, text: Column) -> Column | None:
         """The labels of ``text`` as one column expression, when the scorer has one."""
@@ -81,20 +90,20 @@ class LexiconScorer(Scorer):
         return self._labels_by_join(df, text, out)
 
     def distinct_labels(self, df: DataFrame, keys: list[str], text: str = "text",
-                        out: str = "labels") -> DataFrame:
-        """Distinct ``(keys..., labels)`` over the rows of ``df`` with non-null text.
+                        out: str = "labels", per_key: Sequence[Column] = ()) -> DataFrame:
+        """Distinct ``(keys..., labels)`` over the rows of ``df`` with non-null text, and ``per_key``.
 
         On the map route, rows are grouped by ``keys`` collecting their distinct
         texts (deduplicated on the map side), each distinct text is scored once,
         and equal label lists collapse inside the group: one shuffle in total.
         """
         if self.weights is None:
-            return super().distinct_labels(df, keys, text, out)
+            return super().distinct_labels(df, keys, text, out, per_key)
         weights = self.weights
         grouped = (df.where(F.col(text).isNotNull()).groupBy(*keys)
-                   .agg(F.collect_set(text).alias("_texts")))
+                   .agg(F.collect_set(text).alias("_texts"), *per_key))
         scored = F.array_distinct(F.transform("_texts", lambda t: L.sentence_labels(t, weights)))
-        return grouped.select(*keys, F.explode(scored).alias(out))
+        return grouped.withColumn(out, F.explode(scored)).drop("_texts")
 
     def annotations(self, df: DataFrame, text: str = "text", out: str = "sentiment") -> DataFrame:
         """Add ``out``: ``array<struct<sentence, result>>`` for each sentence of ``text``."""

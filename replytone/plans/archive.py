@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from replytone.functions.times import epoch_ms_timestamp, valid_date
 from replytone.operators.aggregates import count_rows, day_keyword_grid
+from replytone.operators.broadcast import broadcast_if_small
 from replytone.operators.windows import assign_day_windows, top_k_per_group
 from replytone.plans.corpus import KEYWORDS
-from replytone.plans.report import FOUNDER, anchor_ids, extract_replies
+from replytone.plans.report import FOUNDER, anchor_ids
 
 
 def archive_coverage(spark: SparkSession, posts: DataFrame, keywords: Sequence[str] = KEYWORDS,
@@ -145,14 +146,21 @@ def day_window_counts(posts: DataFrame, size_days: int = 2, step_days: int = 1)
 
 def stage_row_counts(posts: DataFrame, timeline: DataFrame, lines: DataFrame,
                      account: str = FOUNDER) -> DataFrame:
-    """Row counts of the inputs and the main stages, one row per stage."""
+    """Row counts of the inputs and the main stages, one row per stage.
+
+    The archive is read once: its rows are counted per post, with those that answer the account.
+    """
+    anchors = anchor_ids(timeline, account)
+    per_post = posts.select("id", "conversation_id").join(
+        broadcast_if_small(anchors), F.col("conversation_id") == F.col("anchor_id"), "left").groupBy("id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("anchor_id").alias("replies"))
+    archive = per_post.agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("posts"), F.sum("replies").alias("replies"))
     stages = [
-        count_rows(posts, "archive_rows"),
-        count_rows(posts.select("id").distinct(), "archive_posts"),
+        archive.select(F.inline(F.array(*(
+            F.struct(F.lit(stage).alias("stage"), F.coalesce(column, F.lit(0)).alias("rows"))
+            for stage, column in (("archive_rows", "rows"), ("archive_posts", "posts"), ("reply_rows", "replies")))))),
         count_rows(timeline, "timeline_rows"),
-        count_rows(anchor_ids(timeline, account), "anchor_posts"),
-        count_rows(extract_replies(posts.select("id", "conversation_id", "tweet"), timeline, account),
-                   "reply_rows"),
+        count_rows(anchors, "anchor_posts"),
         count_rows(lines, "landing_lines"),
     ]
     out = stages[0]

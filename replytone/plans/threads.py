@@ -120,13 +120,13 @@ def top_repliers(posts: DataFrame, timeline: DataFrame, scorer: Scorer, k: int =
                  account: str = FOUNDER) -> DataFrame:
     """The ``k`` accounts with the most distinct replies, with their label totals."""
     replies = replies_with_accounts(posts, timeline, account).where(F.col("text").isNotNull())
-    triples = scorer.distinct_labels(replies, ["reply_id", "anchor_id", "user_id"], "text", "labels")
-    names = replies.groupBy("user_id").agg(F.min("username").alias("username"))
+    triples = scorer.distinct_labels(replies, ["reply_id", "anchor_id", "user_id"], "text", "labels",
+                                     [F.min("username").alias("username")])
     per_user = (triples.groupBy("user_id")
                 .agg(F.countDistinct("reply_id").alias("replies"),
                      F.sum(count_label("labels", POSITIVE)).alias("positive"),
-                     F.sum(count_label("labels", NEGATIVE)).alias("negative"))
-                .join(names, "user_id"))
+                     F.sum(count_label("labels", NEGATIVE)).alias("negative"),
+                     F.min("username").alias("username")).where(F.col("user_id").isNotNull()))
     best = top_k(per_user, [F.desc("replies"), F.asc("user_id")], k)
     return best.select(F.col("rank").cast("int"), F.col("user_id").cast("bigint"), "username", "replies",
                        F.col("positive").cast("bigint"), F.col("negative").cast("bigint"))
@@ -141,12 +141,11 @@ def reply_sentiment_decay(posts: DataFrame, timeline: DataFrame, scorer: Scorer,
     Labels count over distinct ``(reply, anchor, labels)`` triples.
     """
     replies = replies_with_accounts(posts, timeline, account).where(F.col("text").isNotNull())
-    triples = scorer.distinct_labels(replies, ["reply_id", "anchor_id"], "text", "labels")
-    firsts = _first_seen(replies)
+    triples = scorer.distinct_labels(replies, ["reply_id", "anchor_id"], "text", "labels",
+                                     [F.min("created_at").alias("first_ms")]).where(F.col("reply_id").isNotNull())
     anchor_ms = (drop_header_rows(author_timeline(timeline, account))
                  .groupBy(F.col("id").alias("anchor_id")).agg(F.min("created_at").alias("anchor_ms")))
-    timed = (triples.join(firsts, ["anchor_id", "reply_id"])
-             .join(broadcast_if_small(anchor_ms), "anchor_id"))
+    timed = triples.join(broadcast_if_small(anchor_ms), "anchor_id")
     hour = F.floor((F.col("first_ms") - F.col("anchor_ms")) / F.lit(3_600_000)).cast("bigint")
     return (timed.groupBy("anchor_id", hour.alias("hour"))
             .agg(F.countDistinct("reply_id").alias("replies"),

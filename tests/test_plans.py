@@ -68,3 +68,9 @@ def test_scoring_adds_no_shuffle(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # One more exchange for the (reply_id, text) distinct, none for the labels themselves.
     assert scored.count("Exchange hashpartitioning") == extract.count("Exchange hashpartitioning") + 1
+
+
+@pytest.mark.parametrize("name", ["stage_row_counts", "top_repliers", "reply_sentiment_decay"])
+def test_archive_is_scanned_once(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, tables("sf0.01")))
+    assert sum("FileScan parquet" in line and "tweets.parquet" in line for line in plan.splitlines()) == 1
