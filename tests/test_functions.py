@@ -104,6 +104,15 @@ def test_map_and_join_routes_agree(spark):
     assert not LexiconScorer(lexicon, force_join=True).uses_map
 
 
+def test_distinct_labels_carry_values_of_their_key(spark):
+    lexicon = spark.createDataFrame(TEST_LEXICON, "word string, weight int")
+    rows = [(1, "Great!", 5), (1, "Not good.", 3), (1, "Great!", 9), (2, None, 1), (None, "Love.", 4)]
+    df = spark.createDataFrame(rows, "k int, text string, at int")
+    found = [sorted((str(r.k), r.labels, r.first) for r in LexiconScorer(lexicon, force_join=force_join).distinct_labels(
+        df, ["k"], per_key=[F.min("at").alias("first")]).collect()) for force_join in (False, True)]
+    assert found[0] == found[1] == [("1", ["negative"], 3), ("1", ["positive"], 3), ("None", ["positive"], 4)]
+
+
 def test_first_label_and_polarity(spark):
     df = spark.createDataFrame([([],), (["na", "positive"],)], "l array<string>")
     assert [r[0] for r in df.select(L.first_label("l")).collect()] == ["", "na"]
