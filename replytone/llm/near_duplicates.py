@@ -275,7 +275,7 @@ def _grouped(texts: DataFrame, threshold: float, id_col: str, text_col: str) ->
     groups = nodes.select("c1", "c2", "key").join(links.withColumnRenamed("a", "key"), "key", "left").select(
         "c1", "c2", F.coalesce("b", "key").alias("group_id"))
     copies = worded.join(groups, ["c1", "c2"]).select("id", "key", "row", "group_id")
-    alone = signed.where("c1 IS NULL").select("id", "key", "row", F.col("row").alias("group_id"))
+    alone = signed.where("c1 IS NULL").select("id", "key", "row", F.col("key").alias("group_id"))
     return copies.union(alone)
 
 
@@ -292,7 +292,8 @@ def group(texts: DataFrame, threshold: float = MIN_SIMILARITY, id_col: str = "do
     Rows connected by texts of similarity ``threshold`` or more share a ``group_id``; it means
     nothing else. ``first_copy`` is true for one row of each group: that with the smallest id.
     Texts are compared in lower case (A-Z) and by words alone. A text of fewer than five words
-    is one shingle. Texts without words, null ones too, are each a group of their own.
+    is one shingle. Texts without words, null ones too, are each a group of their own,
+    which they share only with repeated rows of the same id and text.
     """
     grouped = written(_grouped(texts, threshold, id_col, text_col), "groups")
     first = _first_copies(grouped).select("row", F.lit(True).alias("first_copy"))
@@ -304,6 +305,8 @@ def drop_copies(texts: DataFrame, threshold: float = MIN_SIMILARITY, id_col: str
                 text_col: str = "text") -> DataFrame:
     """One row of each group of near-duplicates, that with the smallest id, in all its columns."""
     kept = _first_copies(written(_grouped(texts, threshold, id_col, text_col), "groups"))
-    keyed = texts.withColumn("_copy_key", F.xxhash64(id_col, text_col))
-    kept = kept.select(F.col("key").alias("_copy_key"))
-    return keyed.join(kept, "_copy_key", "left_semi").dropDuplicates(["_copy_key"]).drop("_copy_key")
+    key = "copy_key"
+    while key in map(str.lower, texts.columns):
+        key += "_"
+    keyed = texts.withColumn(key, F.xxhash64(id_col, text_col))
+    return keyed.join(kept.select(F.col("key").alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)

@@ -200,6 +200,16 @@ def test_near_duplicates_leave_texts_of_one_template_apart(spark):
     assert len(set(group.values())) == 400
 
 
+def test_near_duplicates_of_repeated_rows_and_clashing_names(spark):
+    """Marking and dropping copies agree, rows without words included; no column is lost."""
+    rows = [(1, "", 1), (1, "", 1), (2, None, 2), (3, "a b c d e f", 3), (3, "a b c d e f", 3), (4, "A b c d e f", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Copy_Key int")
+    marked = near_duplicates.group(docs).where("first_copy").select("doc_id")
+    kept = near_duplicates.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r[0] for r in marked.collect()) == sorted(r[0] for r in kept.collect()) == [1, 2, 3]
+
+
 def test_rare_elements_find_all_similar_sets(spark):
     """The search behind the leaders alone, held against all pairs."""
     rng = random.Random(9)
