@@ -23,7 +23,8 @@ PIECE_FILE = "piece_bpe_32k.model"
 _SPACE = "\u2581"
 # Pieces hold spaces only at their start, so a text can be cut before each run of spaces.
 _WORDS = re.compile(r" *[^ ]+| +")
-_MAX_WORDS = 600_000
+# Memory for words and their ids between batches, with about so many bytes for each dict entry.
+CACHE_BYTES, _ENTRY_BYTES = 96 << 20, 150
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -32,6 +33,7 @@ class Pieces(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.held = 0
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -159,13 +161,15 @@ class Pieces(dict):
         spread = np.where(spread == self.unknown, self.byte_ids[text[source]], spread).astype(np.uint32)
         upto = np.concatenate([[0], upto])[np.searchsorted(start, cuts)] * 4
         data = spread.tobytes()
+        self.held += len(text) + len(data) + _ENTRY_BYTES * len(new)
         self.update({word: data[a:b] for word, a, b in zip(new, upto[:-1], upto[1:], strict=True)})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         split = [_WORDS.findall(" " + text.replace(_SPACE, " ")) if text else [] for text in texts]
-        if len(self) > _MAX_WORDS:
+        if self.held > CACHE_BYTES:
             self.clear()
+            self.held = 0
         new = {word for words in split for word in words} - self.keys()
         if new:
             self.learn(sorted(new))

@@ -86,6 +86,19 @@ def test_piece_ids_equal_the_library_and_decode(spark, docs, texts):
         assert row["pieces"] == plain.encode(text) and row["decoded"] == text
 
 
+def test_words_without_spaces_do_not_fill_the_memory(monkeypatch):
+    """Made-up texts of one long word each are encoded like the library's, and forgotten in time."""
+    from sentencepiece import SentencePieceProcessor
+
+    monkeypatch.setattr(pieces, "CACHE_BYTES", 50_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.PIECE_FILE)
+    model, plain = pieces.Pieces(path), SentencePieceProcessor(model_file=path)
+    for i in range(30):
+        texts = [f"{i}x{j}" + "\u6587\u5b57abc" * 50 for j in range(5)]
+        assert [np.frombuffer(x, np.uint32).tolist() for x in model.encode(texts)] == plain.encode(texts)
+        assert sum(len(word.encode()) + len(ids) for word, ids in model.items()) <= model.held < 100_000
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     ids, offsets = tokenizing.load(tokenizing.default_tokenizer()).encode(*buffer_of(pa.array(texts)))
     rows = packing.pack(docs, tokenizing.default_tokenizer(), 256).collect()
