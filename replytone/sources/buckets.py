@@ -36,15 +36,20 @@ def _bucket(bounds: list[int]) -> Column:
 
 
 def _write(posts: DataFrame, bounds: list[int], path: str) -> dict[int, str]:
-    """Write posts in one folder per bucket; returns the folders, which empty buckets don't have."""
-    posts.withColumn("bucket", _bucket(bounds)).hint("rebalance", "bucket").write.mode(
-        "errorifexists").partitionBy("bucket").parquet(path)
+    """Write posts in one folder per bucket; returns the folders, which empty buckets don't have.
+
+    Posts are not dealt anew: each partition writes one file for every bucket it has posts of.
+    """
+    posts.withColumn("bucket", _bucket(bounds)).write.mode("errorifexists").partitionBy("bucket").parquet(path)
     written = posts.sparkSession.read.schema("id bigint, bucket int").parquet(path).select("bucket").distinct()
     return {row[0]: f"{path}/bucket={row[0]}" for row in written.collect()}
 
 
 def create_archive(posts: DataFrame, root: str, buckets: int = BUCKETS) -> None:
-    """Write ``posts`` to the new folder ``root`` in buckets of about equal size; rows without an id are left out."""
+    """Write ``posts`` to the new folder ``root`` in buckets of about equal size; rows without an id are left out.
+
+    Partitions of ``posts`` should be ranges of ids, as those of a merge are; others give more and smaller files.
+    """
     posts = posts.where(F.col("id").isNotNull())
     cuts = posts.stat.approxQuantile("id", [i / buckets for i in range(1, buckets)], 0.2 / buckets)
     bounds = sorted({int(cut) for cut in cuts})
@@ -63,7 +68,7 @@ def merge_into_archive(spark: SparkSession, root: str, schema: StructType, new_i
     """Replace the buckets that hold one of ``new_ids`` (column id) by ``merge`` of their posts.
 
     ``merge`` gets the posts of these buckets alone and returns posts in the same columns, with ids
-    of these buckets only. Returns the buckets that were replaced.
+    of these buckets only, best in ranges of ids. Returns the buckets that were replaced.
     """
     manifest = _manifest(spark, root)
     bounds = [low for _, _, low, _ in manifest[1:]]

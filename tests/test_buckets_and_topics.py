@@ -43,6 +43,21 @@ def test_a_merge_rewrites_only_buckets_with_records(spark, scratch):
     assert ingest.merge_into_buckets(f"{scratch}/archive", posts.schema, lines.limit(0)) == set()
 
 
+def test_merged_posts_lie_in_ranges_of_ids(spark):
+    t = Tables(spark, tables("sf0.001"))
+    merged = ingest.merged_archive(t.tweets, t.landing_lines)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")
+    try:
+        ranges = sorted(tuple(r) for r in merged.groupBy(F.spark_partition_id().alias("part")).agg(
+            F.min("id").alias("first"), F.max("id").alias("last")).select("first", "last").collect())
+    finally:
+        spark.conf.set(joined, before)
+    assert len(ranges) > 1
+    assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
+
+
 def test_empty_archive_takes_posts(spark, scratch):
     t = Tables(spark, tables("sf0.001"))
     posts = ingest.merged_archive(t.tweets.limit(0), t.landing_lines.limit(0))
