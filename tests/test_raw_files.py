@@ -13,6 +13,7 @@ from replytone.operators.sentiment import LexiconScorer
 from replytone.plans.ingest import ingest_posts
 from replytone.plans.report import report_from_raw_files, reply_sentiment_report, typed_ids
 from replytone.schemas import CSV_TABLES, POST_FIELDS
+from replytone.sources import csv_lines
 from replytone.sources.csv_io import write_csv
 from replytone.sources.csv_lines import read_raw_lines
 from replytone.sources.stages import StageFiles
@@ -87,3 +88,16 @@ def test_jobs_run_from_csv_files(spark, scratch):
                 jobs.duplicate_scrape_audit):
         expected = rows_of(job(spark, f"{scratch}/parquet"))
         assert expected and rows_of(job(spark, f"{scratch}/csv")) == expected
+
+
+def test_posts_without_line_numbers_are_the_same(spark, scratch):
+    # Made-up lines: a header, two records, one of them with a quoted comma, and a fragment.
+    record = ",".join(["7", "7", *["x"] * 34])
+    quoted = ",".join(["8", "7", *["x"] * 8, '"a, b"', *["x"] * 25])
+    header = ",".join(["id", "conversation_id", "created_at", "date", *["h"] * 32])
+    spark.createDataFrame([(f"{header}\n{record}\r\n{quoted}\ncut off,",)], "value string").coalesce(1).write.text(f"{scratch}/raw")
+    plain = csv_lines.read_posts(spark, f"{scratch}/raw", numbered=False)
+    assert "line_no" not in plain.columns
+    assert rows_of(plain) == rows_of(csv_lines.read_posts(spark, f"{scratch}/raw").drop("line_no"))
+    assert {r["tweet"] for r in plain.collect()} == {"x", "a, b"}
+    assert "Window" not in plain._jdf.queryExecution().optimizedPlan().toString()
