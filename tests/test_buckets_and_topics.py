@@ -6,6 +6,8 @@ import glob
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from replytone import jobs
@@ -90,3 +92,21 @@ def test_every_english_reply_has_a_topic(spark):
     assert sum(r["replies"] for r in report) == replies.where("text IS NOT NULL").select("reply_id").distinct().count()
     assert len({r["topic"] for r in report}) == len(report) > 3
     assert jobs.reply_topics(spark, tables("sf0.001")).count() > 0
+
+
+def test_a_reply_has_the_same_mixture_alone_and_among_others():
+    assert np.allclose(topics._digamma(np.array([0.5, 1.0, 10.0])), [-1.9635100260, -0.5772156649, 2.2517525890], atol=1e-8)
+    rng = np.random.default_rng(5)
+    weights = topics._word_weights(rng.gamma(1.0, 1.0, (40, 3)) + 0.1)
+    ids = [list(range(n % 40)) for n in range(0, 120, 7)]
+    counts = [[1.0 + i % 2 for i in some] for some in ids]
+
+    def mixtures(start, end):
+        batch = pa.array(ids, pa.list_(pa.int32()))[start:end], pa.array(counts, pa.list_(pa.float64()))[start:end]
+        return {start + row: one for rows, gamma, _, _ in topics._mixtures(*batch, weights) for row, one in zip(rows, gamma)}
+
+    together = mixtures(0, len(ids))
+    assert set(together) == {i for i, some in enumerate(ids) if some}
+    for i, gamma in together.items():
+        assert np.allclose(gamma, mixtures(i, i + 1)[i])
+        assert abs(gamma.sum() - 1 - sum(counts[i])) < 1e-6
