@@ -35,6 +35,8 @@ BANDS, ROWS = 16, 4
 # Rounds with leaders, and how many of them lead a bucket once some of its texts are connected. These
 # only save work: what they leave apart is searched afterwards.
 ROUNDS, LEADERS = 3, 4
+# Numbers of 64 bits that sum up a text's set of shingles.
+MARKS = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SIZE = BANDS * ROWS
@@ -177,26 +179,41 @@ def _leader_pairs(placed: DataFrame, turn: int) -> DataFrame:
         F.col("key").alias("a"), F.explode("met.leaders").alias("b"))
 
 
+def _marks(elements: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """``MARKS`` numbers for each set, whose bits tell if an odd number of its elements falls on them.
+
+    An element that only one of two sets has changes one bit, so the sets differ in at least as many
+    elements as their marks do in bits.
+    """
+    bits = np.bincount(owner * (64 * MARKS) + (elements & np.uint64(64 * MARKS - 1)).astype(np.int64),
+                       minlength=count * 64 * MARKS) & 1
+    return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _elements(texts: DataFrame) -> DataFrame:
-    """``key``, ``part`` and the shingles of each text; the n-th copy of a shingle is an element of its
-    own, so that bags are compared as sets."""
+    """``key``, ``part``, ``marks`` and the shingles of each text; the n-th copy of a shingle is an
+    element of its own, so that bags are compared as sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             shingles, owner, *_ = _shingles(batch.column("text"))
             shingles, owner, copies = _bags(shingles, owner)
             nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
             elements, owner = mix(np.repeat(shingles, copies) + nth.astype(np.uint64) * _STEP), np.repeat(owner, copies)
+            marks = _marks(elements, owner, batch.num_rows)
             elements = elements[np.argsort(owner, kind="stable")]
             ends = np.cumsum(np.bincount(owner, minlength=batch.num_rows))
             yield pa.record_batch({
                 "key": batch.column("key"), "part": batch.column("part"),
+                "marks": pa.ListArray.from_arrays(np.arange(0, len(marks) + 1, MARKS, dtype=np.int32), marks),
                 "elements": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), elements.view(np.int64))})
 
-    return texts.select("key", "part", "text").mapInArrow(run, "key long, part long, elements array<bigint>")
+    return texts.select("key", "part", "text").mapInArrow(
+        run, "key long, part long, marks array<bigint>, elements array<bigint>")
 
 
 def _rarest(bags: DataFrame, threshold: float) -> DataFrame:
-    """The elements by which a text can be found: ``element``, ``key``, ``part``, ``size`` and ``place``.
+    """The elements by which a text can be found: ``element``, ``key``, ``part``, ``size``, ``marks``
+    and ``place``.
 
     Put in one order for all texts, two sets of that similarity share an element among the first
     fifth (at 0.8) of each. Elements that occur in one part only link nothing and come first, then
@@ -205,10 +222,12 @@ def _rarest(bags: DataFrame, threshold: float) -> DataFrame:
     each = bags.select("key", "part", F.size("elements").alias("size"), F.explode("elements").alias("element"))
     linking = each.groupBy("element").agg(
         F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    placed = each.join(linking.select("element", "n"), "element").groupBy("key", "part", "size").agg(
-        F.array_sort(F.collect_list(F.struct("n", "element"))).alias("found"))
-    return placed.select("key", "part", "size", F.size("found").alias("linking"), F.posexplode("found")).select(
-        "key", "part", "size", "col.element", (F.col("size") - F.col("linking") + F.col("pos")).alias("place")).where(
+    placed = each.join(linking.select("element", "n"), "element").groupBy("key").agg(
+        F.first("part").alias("part"), F.first("size").alias("size"),
+        F.array_sort(F.collect_list(F.struct("n", "element"))).alias("found")).join(
+        bags.select("key", "marks").hint("merge"), "key")
+    return placed.select("key", "part", "size", "marks", F.size("found").alias("linking"), F.posexplode("found")).select(
+        "key", "part", "size", "marks", "col.element", (F.col("size") - F.col("linking") + F.col("pos")).alias("place")).where(
         F.col("place") <= F.col("size") * (1 - threshold) + 1e-6)
 
 
@@ -223,12 +242,15 @@ def _sharing_rare(rare: DataFrame, threshold: float) -> DataFrame:
         F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"), F.max("early").alias("any_early")).where(
         "parts > 1 AND any_early").select("element", F.col("top.part").alias("largest"))
     known = written(rare.join(largest, "element").select(
-        "element", "key", "part", "size", "place", "early", (F.col("part") != F.col("largest")).alias("outside")), "rare")
+        "element", "key", "part", "size", "marks", "place", "early", (F.col("part") != F.col("largest")).alias("outside")), "rare")
     other = known.toDF("element", *(f"other_{name}" for name in known.columns[1:]))
+    # Texts of one template share rare elements without being similar; most are told apart by their marks.
+    differing = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("other_marks")[i])) for i in range(MARKS))
     fits = (F.col("part") != F.col("other_part")) & (
         F.struct("size", "key") < F.struct("other_size", "other_key")) & (
         F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-        >= need * (F.col("size") + F.col("other_size")) - 1e-6)
+        >= need * (F.col("size") + F.col("other_size")) - 1e-6) & (
+        differing <= (1 - 2 * need) * (F.col("size") + F.col("other_size")) + 1e-6)
     # The texts of an element's largest part never meet each other.
     pairs = known.where("early AND outside").join(other, "element").where(fits).union(
         known.where("early AND NOT outside").join(other.where("other_outside"), "element").where(fits))

@@ -223,6 +223,18 @@ def test_near_duplicates_of_repeated_rows_and_clashing_names(spark):
     assert sorted(r[0] for r in marked.collect()) == sorted(r[0] for r in kept.collect()) == [1, 2, 3]
 
 
+def test_rare_elements_leave_edits_of_one_template_unpaired(spark):
+    """Each text differs from the template in two words of its own: 0.9 similar to it, 0.66 to each other."""
+    rows = []
+    for key in range(60):
+        words = [f"t{i}" for i in range(100)]
+        words[10 + key % 30], words[50 + key % 37] = f"u{key}", f"v{key}"
+        rows.append((key, key, " ".join(words)))
+    texts = spark.createDataFrame(rows, "key long, part long, text string")
+    rare = near_duplicates._rarest(near_duplicates._elements(texts), 0.8)
+    assert near_duplicates._sharing_rare(rare, 0.8).count() < len(rows)
+
+
 def test_rare_elements_find_all_similar_sets(spark):
     """The search behind the leaders alone, held against all pairs."""
     rng = random.Random(9)
