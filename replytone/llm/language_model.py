@@ -25,6 +25,8 @@ DISCOUNT = 0.4
 BLOCK_BYTES = 32 << 20
 # Text of a block that is taken apart at once; each of its bytes needs some hundred in between.
 COUNTED_BYTES = 2 << 20
+# The same for scoring, where all answers to the block are in memory besides.
+SCORED_BYTES = 1 << 20
 # Distinct items that wait, at least, before they are merged with those found before.
 _WAITING = 1 << 20
 
@@ -189,7 +191,7 @@ def _score(key, table: pa.Table, answers: pa.Table) -> pa.Table:
     order = np.argsort(items)
     items, values = items[order], answers.column("value").to_numpy()[order]
     out = []
-    for batch in slices(table.to_batches(), "text"):
+    for batch in slices(table.to_batches(), "text", SCORED_BYTES):
         data, offsets = _folded(batch.column("text"))
         count = batch.num_rows
         strings, owner = _strings(data, offsets)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -322,6 +323,20 @@ def test_language_model_counts_words(docs, texts, monkeypatch, block_bytes):
         assert row["n_known"] == sum(counts[w] > 0 for w in words) and np.isclose(row["base_score"], expected)
 
 
+def test_language_model_scores_a_block_in_little_memory():
+    texts = ["the river runs over the green hill " * 30] * 8000
+    strings, _ = language_model._strings(*buffer_of(pa.array(texts[:1])))
+    words, _ = language_model._words(*buffer_of(pa.array(texts[:1])))
+    items = np.unique(np.concatenate([strings, words])).view(np.int64)
+    block = pa.table({"id": np.arange(len(texts)), "learn": [True] * len(texts), "text": texts})
+    tracemalloc.start()
+    scored = language_model._score(None, block, pa.table({"item": items, "value": np.ones(len(items))}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored.column("score").to_pylist() == [len(texts[0]) + 1] * len(texts)
+    assert peak < 100 << 20
+
+
 def test_language_model_on_odd_rows(docs, texts):
     rows = language_model.score(docs, docs["doc_id"] % 7 != 2).collect()
     assert len(rows) == len(texts) and all(np.isfinite(r["score"]) and r["score"] < 0 for r in rows)
