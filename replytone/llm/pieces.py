@@ -25,6 +25,8 @@ _SPACE = "\u2581"
 _WORDS = re.compile(r" *[^ ]+| +")
 # Memory for words and their ids between batches, with about so many bytes for each dict entry.
 CACHE_BYTES, _ENTRY_BYTES = 96 << 20, 150
+# Text that is encoded at once; new words are found faster together.
+BATCH_BYTES = 4 << 20
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -73,6 +75,12 @@ class Pieces(dict):
             if parts == [i]:
                 self.matched.append(i)
         self.depth = max(map(len, self.texts))
+        self.matched = np.array(self.matched)
+        self.sizes = np.array([len(text) for text in self.texts])
+        # The least and the greatest eight bytes that each of these pieces can start.
+        starts = [self.texts[i][:8] for i in self.matched]
+        self.least = np.array([int.from_bytes(x.ljust(8, b"\0"), "big") for x in starts], np.uint64)
+        self.most = np.array([int.from_bytes(x.ljust(8, b"\xff"), "big") for x in starts], np.uint64)
 
     def _can_follow(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether encoding the text of a and b together gives a and b."""
@@ -95,25 +103,22 @@ class Pieces(dict):
         """Start, end and id of every occurrence of a piece in ``text``."""
         order, words = suffix_array(text, self.depth)
         first = words[order]
-        starts, ids = [], []
-        for i in self.matched:
-            piece, low, high = self.texts[i], 0, len(order)
-            for offset in range(0, len(piece), 8):
+        low, high = first.searchsorted(self.least), first.searchsorted(self.most, side="right")
+        # Longer pieces are narrowed down by their further bytes.
+        for k in np.flatnonzero((self.sizes[self.matched] > 8) & (low < high)):
+            piece = self.texts[self.matched[k]]
+            for offset in range(8, len(piece), 8):
                 part = piece[offset:offset + 8]
-                keys = first if not offset else words[order[low:high] + offset]
+                keys = words[order[low[k]:high[k]] + offset]
                 least = int.from_bytes(part.ljust(8, b"\0"), "big")
                 most = int.from_bytes(part.ljust(8, b"\xff"), "big")
-                high = low + int(keys.searchsorted(np.uint64(most), side="right"))
-                low += int(keys.searchsorted(np.uint64(least)))
-                if low >= high:
-                    break
-            if low < high:
-                starts.append(order[low:high])
-                ids.append(np.full(high - low, i))
-        start = np.concatenate(starts or [np.empty(0, np.int64)])
-        ids = np.concatenate(ids or [np.empty(0, np.int64)])
-        size = np.array([len(t) for t in self.texts])
-        return start, start + size[ids], ids
+                high[k] = low[k] + keys.searchsorted(np.uint64(most), side="right")
+                low[k] += keys.searchsorted(np.uint64(least))
+        count = high - low
+        upto = np.cumsum(count)
+        start = order[np.arange(upto[-1]) + np.repeat(low - upto + count, count)]
+        ids = np.repeat(self.matched, count)
+        return start, start + self.sizes[ids], ids
 
     def learn(self, new: list[str]) -> None:
         """Encode words and remember their ids."""
@@ -167,10 +172,14 @@ class Pieces(dict):
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         split = [_WORDS.findall(" " + text.replace(_SPACE, " ")) if text else [] for text in texts]
+        words = {word for words in split for word in words}
         if self.held > CACHE_BYTES:
+            # Words that come up now are likely to come again; only the others are forgotten.
+            kept = {word: self[word] for word in words & self.keys()}
             self.clear()
-            self.held = 0
-        new = {word for words in split for word in words} - self.keys()
+            self.update(kept)
+            self.held = sum(len(word.encode("utf-8", "replace")) + len(ids) + _ENTRY_BYTES for word, ids in kept.items())
+        new = words - self.keys()
         if new:
             self.learn(sorted(new))
         return [b"".join(map(self.__getitem__, words)) for words in split]
@@ -199,7 +208,7 @@ def encode(texts: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, BATCH_BYTES):
             ids = [np.frombuffer(x, np.uint32) for x in pieces.encode(batch.column(1).to_pylist())]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate(ids).astype(np.int32)

@@ -100,6 +100,17 @@ def test_words_without_spaces_do_not_fill_the_memory(monkeypatch):
         assert sum(len(word.encode()) + len(ids) for word, ids in model.items()) <= model.held < 100_000
 
 
+def test_words_that_come_again_are_remembered(monkeypatch):
+    """Made-up texts share a sentence, whose words are found once, however many others are forgotten."""
+    monkeypatch.setattr(pieces, "CACHE_BYTES", 5_000)
+    model, learned = pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], pieces.PIECE_FILE)), Counter()
+    learn = model.learn
+    monkeypatch.setattr(model, "learn", lambda new: (learned.update(new), learn(new)))
+    for i in range(20):
+        model.encode(["the river runs over the green hill", " ".join(f"{i}x{j}" for j in range(40))])
+    assert max(learned.values()) == 1 and len(model) < 200
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     ids, offsets = tokenizing.load(tokenizing.default_tokenizer()).encode(*buffer_of(pa.array(texts)))
     rows = packing.pack(docs, tokenizing.default_tokenizer(), 256).collect()
