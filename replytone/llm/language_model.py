@@ -12,21 +12,22 @@ distinct contexts and words that it holds, and only the answers to those return
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replytone.llm.text_arrays import LOWER, buffer_of, find_words, hash_words, slices
+from replytone.session import keep_batches_small
 
 CONTEXT = 5
 # Taken from the count of every byte a context has seen, and given to those it hasn't.
 DISCOUNT = 0.4
 BLOCK_BYTES = 32 << 20
-# Text of a block that is taken apart at once; each of its bytes needs some hundred in between.
-COUNTED_BYTES = 2 << 20
-# The same for scoring, where all answers to the block are in memory besides.
-SCORED_BYTES = 1 << 20
+# Text that is taken apart at once; each of its bytes needs some hundred in between.
+PART_BYTES = 256 << 10
 # Distinct items that wait, at least, before they are merged with those found before.
 _WAITING = 1 << 20
 
@@ -75,19 +76,21 @@ def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return LOWER[data], offsets
 
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte follows each other byte in texts to learn from; at -1, the size of all texts."""
+    counts, size = np.zeros(1 << 16, np.int64), 0
+    for batch in slices(batches, "text", PART_BYTES):
+        size += len(buffer_of(batch.column("text"))[0])
+        strings, _ = _strings(*_folded(batch.filter(batch.column("learn")).column("text")))
+        counts += np.bincount((strings & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
+    at = np.flatnonzero(counts)
+    yield pa.record_batch({"pair": np.append(at, -1), "n": np.append(counts[at], size)})
+
+
 def _pairs(rows: DataFrame) -> tuple[np.ndarray, int]:
     """How often each byte follows each other byte in the texts to learn from, and the size of
     all texts. There are at most 65,536 pairs."""
-    def run(batches):
-        counts, size = np.zeros(1 << 16, np.int64), 0
-        for batch in slices(batches, "text"):
-            size += len(buffer_of(batch.column("text"))[0])
-            strings, _ = _strings(*_folded(batch.filter(batch.column("learn")).column("text")))
-            counts += np.bincount((strings & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
-        at = np.flatnonzero(counts)
-        yield pa.record_batch({"pair": np.append(at, -1), "n": np.append(counts[at], size)})
-
-    found = rows.select("learn", "text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(
+    found = rows.select("learn", "text").mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(
         F.sum("n").alias("n")).collect()
     counts, size = np.zeros(1 << 16, np.int64), 0
     for pair, n in found:
@@ -170,7 +173,7 @@ def _count(key, table):
         merged = np.bincount(which, np.concatenate(counts), len(items)).astype(np.int64)
         found[:], counts[:] = [items], [merged]
 
-    for batch in slices(table.to_batches(), "text", COUNTED_BYTES):
+    for batch in slices(table.to_batches(), "text", PART_BYTES):
         learn = np.asarray(batch.column("learn").to_numpy(zero_copy_only=False), bool)
         for part in (_strings, _words):
             items, owner = part(*_folded(batch.column("text")))
@@ -191,7 +194,7 @@ def _score(key, table: pa.Table, answers: pa.Table) -> pa.Table:
     order = np.argsort(items)
     items, values = items[order], answers.column("value").to_numpy()[order]
     out = []
-    for batch in slices(table.to_batches(), "text", SCORED_BYTES):
+    for batch in slices(table.to_batches(), "text", PART_BYTES):
         data, offsets = _folded(batch.column("text"))
         count = batch.num_rows
         strings, owner = _strings(data, offsets)
@@ -219,6 +222,7 @@ def score(texts: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     ``score`` (byte contexts). A-Z count as a-z. Null texts count as empty. With nothing to
     learn from, all bytes are equally likely.
     """
+    keep_batches_small(texts.sparkSession)
     rows = texts.select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                         F.coalesce(text_col, F.lit("")).alias("text"))
     pairs, size = _pairs(rows)

@@ -15,6 +15,7 @@ from replytone.llm import (
     token_counts, tokenizing, top_scores, warc)
 from replytone.llm.suffix_array import suffix_array
 from replytone.llm.text_arrays import buffer_of
+from replytone.session import BATCH_BYTES_KEY, keep_batches_small
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 ODD = ["", None, " ", "\n\n", "one", "tab\there  and there", "<|endoftext|> is text", "日本語 x", "a\x00b",
@@ -77,6 +78,27 @@ def test_stretches_go_to_the_cheapest_sequence_with_room():
     assert all(length == 100 for doc, _, length, *_ in pieces if doc < 60)
 
 
+def test_workers_get_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    before = spark.conf.get(BATCH_BYTES_KEY, None)
+    try:
+        spark.conf.unset(BATCH_BYTES_KEY)
+        keep_batches_small(spark)
+        rows = spark.range(0, 5000, 1, 1).selectExpr("repeat('river ', 600) AS text")
+        found = [row["size"] for row in rows.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) > 5000 * 3600 and max(found) < 5 << 20
+        spark.conf.set(BATCH_BYTES_KEY, "7m")
+        keep_batches_small(spark)
+        assert spark.conf.get(BATCH_BYTES_KEY) == "7m"
+    finally:
+        spark.conf.unset(BATCH_BYTES_KEY)
+        if before:
+            spark.conf.set(BATCH_BYTES_KEY, before)
+
+
 def test_piece_ids_equal_the_library_and_decode(spark, docs, texts):
     from sentencepiece import SentencePieceProcessor
 
@@ -348,6 +370,19 @@ def test_language_model_scores_a_block_in_little_memory():
     assert peak < 100 << 20
 
 
+def test_language_model_counts_pairs_in_little_memory():
+    texts = ["the river runs over the green hill " * 30] * 8000
+    batch = pa.record_batch({"learn": [True] * len(texts), "text": texts})
+    tracemalloc.start()
+    found = next(language_model._count_pairs(iter([batch]))).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    size = len(texts) * len(texts[0])
+    assert {row["pair"]: row["n"] for row in found}[-1] == size
+    assert sum(row["n"] for row in found) == 2 * size + len(texts)
+    assert peak < 30 << 20
+
+
 def test_language_model_on_odd_rows(docs, texts):
     rows = language_model.score(docs, docs["doc_id"] % 7 != 2).collect()
     assert len(rows) == len(texts) and all(np.isfinite(r["score"]) and r["score"] < 0 for r in rows)
