@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame
 
 from replytone.llm import tokenizing
 from replytone.llm.text_arrays import buffer_of, slices
+from replytone.session import keep_batches_small
 
 MAX_TOKENS = 2048
 END_ID = 1
+# Text of the documents that are packed together.
+BLOCK_BYTES = 4 << 20
 # Cost of a stretch of n tokens: n + QUADRATIC * n * n.
 QUADRATIC = 1 / 4096
 
@@ -62,6 +65,14 @@ def assign(lengths: np.ndarray, size: int) -> list[tuple[int, int, int, int, int
     return pieces
 
 
+def encode(bpe: tokenizing.ByteBpe, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts end to end, each text with ``END_ID`` after it, and the offsets between them."""
+    parts = [bpe.encode(*buffer_of(part.column(0))) for part in slices(iter([pa.record_batch([texts], ["text"])]))]
+    offsets = np.cumsum(np.concatenate([[0], *(np.diff(ends) for _, ends in parts)]))
+    ids = np.insert(np.concatenate([ids for ids, _ in parts]), offsets[1:], np.uint32(END_ID))
+    return ids, offsets + np.arange(len(offsets))
+
+
 def pack(texts: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS, id_col: str = "doc_id",
          text_col: str = "text") -> DataFrame:
     """Tokenise every row of ``texts``, end it with ``END_ID`` and pack it.
@@ -73,15 +84,14 @@ def pack(texts: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS, id_col:
     """
     if max_tokens < 1 or max_tokens & (max_tokens - 1):
         raise ValueError("max_tokens must be a power of two")
+    keep_batches_small(texts.sparkSession)
     rows = texts.select(id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizing.load(tokenizer)
         sequence_base = TaskContext.get().partitionId() << 36
-        for batch in slices(batches, 1):
-            ids, offsets = bpe.encode(*buffer_of(batch.column(1)))
-            ids = np.insert(ids, offsets[1:], np.uint32(END_ID))
-            offsets = offsets + np.arange(len(offsets))
+        for batch in slices(batches, 1, BLOCK_BYTES):
+            ids, offsets = encode(bpe, batch.column(1))
             lengths = np.diff(offsets)
             doc, start, length, sequence, offset = np.array(assign(lengths, max_tokens), np.int64).T
             begin = offsets[doc] + start

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from replytone.llm.text_arrays import (
     WORDS_AND_MARKS, buffer_of, find_words, hash_words, mix, slices)
+from replytone.session import keep_batches_small
 
 BUCKETS = 1 << 20
 # Labelled texts that a model is fitted on at most; those with the smallest hash of their id.
@@ -91,6 +92,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     fit on the driver whatever the size of the corpus. Without any row, all weights
     are 0 and every score is 0.5.
     """
+    keep_batches_small(labelled.sparkSession)
     picked = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                               F.col(label_col).cast("double").alias("label"))
               .where("id IS NOT NULL AND label IS NOT NULL")
@@ -130,6 +132,7 @@ def score(texts: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
 def keep_good(texts: DataFrame, weights: np.ndarray, threshold: float,
               text_col: str = "text") -> DataFrame:
     """The rows of ``texts``, all columns, that score at least ``threshold``."""
+    keep_batches_small(texts.sparkSession)
     at = texts.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

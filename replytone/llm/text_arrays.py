@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text bytes handled at once; bounds a task's memory whatever the batch size.
-SLICE_BYTES = 4 << 20
+# Text bytes handled at once; bounds a task's memory whatever the batch size. Python workers keep
+# much of the memory that they once needed, so larger slices cost an executor more than their time.
+SLICE_BYTES = 1 << 20
 # Words longer than this are hashed one by one, so the power tables stay small.
 _LONG_WORD = 1 << 16
 _BLOCK = 1 << 19

@@ -78,6 +78,17 @@ def test_stretches_go_to_the_cheapest_sequence_with_room():
     assert all(length == 100 for doc, _, length, *_ in pieces if doc < 60)
 
 
+def test_a_block_is_encoded_in_small_parts(monkeypatch):
+    encode, sizes = tokenizing.ByteBpe.encode, []
+    monkeypatch.setattr(tokenizing.ByteBpe, "encode", lambda self, data, offsets: (
+        sizes.append(len(data)), encode(self, data, offsets))[1])
+    bpe, texts = tokenizing.load(tokenizing.default_tokenizer()), pa.array(["stone and river " * 20] * 10_000)
+    ids, offsets = packing.encode(bpe, texts)
+    assert len(sizes) > 1 and max(sizes) <= 1 << 20
+    one = [*bpe.encode(*buffer_of(texts[:1]))[0].tolist(), packing.END_ID]
+    assert ids.tolist() == one * len(texts) and offsets.tolist() == list(range(0, len(ids) + 1, len(one)))
+
+
 def test_workers_get_texts_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:
