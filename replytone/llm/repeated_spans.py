@@ -16,11 +16,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from replytone.llm.storage import written
 from replytone.llm.suffix_array import common_prefixes, suffix_array
@@ -190,7 +188,7 @@ def _count_windows(cut: DataFrame) -> DataFrame:
     return windows.join(twice, "hash").select("anchor", "stretch", "first", (F.col("first") + 1).alias("end"))
 
 
-def _remove(rows: DataFrame, kind: str, length: int) -> DataFrame:
+def _remove(rows: DataFrame, kind: str, length: int, whole_characters: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, size = [], 0
@@ -204,8 +202,11 @@ def _remove(rows: DataFrame, kind: str, length: int) -> DataFrame:
                     else:
                         spans.append([first, end + length - 1])
                 cuts = [0, *(x for span in spans for x in span), len(text)]
-                out.append({"id": row["id"], "n_bytes": len(text), "spans": spans, "key": row["key"],
-                            "kept": b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))})
+                kept = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
+                if whole_characters and spans:
+                    # What is not valid UTF-8 can only be part of a character at the edge of a removed run.
+                    kept = kept.decode("utf-8", "ignore").encode()
+                out.append({"id": row["id"], "n_bytes": len(text), "spans": spans, "key": row["key"], "kept": kept})
                 size += len(text)
                 if size > 4 << 20:
                     yield pa.RecordBatch.from_pylist(out, schema)
@@ -221,13 +222,14 @@ def _remove(rows: DataFrame, kind: str, length: int) -> DataFrame:
 
 
 def remove(texts: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
+           text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """Remove every byte of a string of ``length`` bytes that starts at two places or more.
 
     Texts are compared as UTF-8 bytes; no string reaches beyond its text. All copies go, the
     first one too. One row per row of ``texts``: the id, ``key`` (a hash of id and text),
     ``n_bytes``, ``spans`` (start and end of each removed run) and ``kept`` (the other bytes).
     Null texts count as empty. Repeated rows repeat their text, so it is removed from each.
+    With ``whole_characters``, a character cut in two by a removed run goes with it.
     """
     keep_batches_small(texts.sparkSession)
     rows = texts.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"),
@@ -253,12 +255,7 @@ def remove(texts: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
         (start + F.col("first")).alias("first"),
         (start + F.least("end", windows)).alias("end"))).alias("repeats"))
     kind = rows.schema["id"].dataType.simpleString()
-    return _remove(documents.join(spans, "key", "left"), kind, length).withColumnRenamed("id", id_col)
-
-
-@F.pandas_udf(StringType())
-def _whole_characters(data: pd.Series) -> pd.Series:
-    return data.map(lambda text: text.decode("utf-8", "ignore"))
+    return _remove(documents.join(spans, "key", "left"), kind, length, whole_characters).withColumnRenamed("id", id_col)
 
 
 def clean(texts: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
@@ -267,10 +264,9 @@ def clean(texts: DataFrame, length: int = LENGTH, text_col: str = "text") -> Dat
     A character cut in two by a removed run goes with it. A column ``n_chars`` is set anew.
     """
     others = texts.select(F.struct(*[c for c in texts.columns if c != text_col]).alias("others"), text_col)
-    left = remove(others, length, "others", text_col)
-    # What is not valid UTF-8 can only be part of a character at the edge of a removed run.
-    text = F.when(F.size("spans") == 0, F.col("kept").cast("string")).otherwise(_whole_characters("kept"))
-    left = left.select("others.*", text.alias(text_col))
+    # A second Python function here would need a second worker for each task, and executors keep their workers.
+    left = remove(others, length, "others", text_col, whole_characters=True)
+    left = left.select("others.*", F.col("kept").cast("string").alias(text_col))
     if "n_chars" in texts.columns:
         left = left.withColumn("n_chars", F.length(text_col).cast(texts.schema["n_chars"].dataType))
     return left.select(*texts.columns)

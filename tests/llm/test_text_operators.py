@@ -201,6 +201,18 @@ def test_repeated_strings_match_brute_force(docs, texts, monkeypatch, crowded):
     assert cleaned.columns == docs.columns and cleaned.count() == len(texts)
 
 
+def test_cleaned_texts_have_whole_characters_and_need_one_worker_a_task(spark, capsys):
+    # Both texts go on with the same first byte of different characters, so that byte repeats too.
+    shared = "".join(chr(97 + i * i % 26) + str(i) for i in range(100))
+    docs = spark.createDataFrame([(1, f"{shared}\u00e9 one"), (2, f"{shared}\u00e8 two"), (3, None)], "doc_id long, text string")
+    cleaned = repeated_spans.clean(docs)
+    assert sorted(map(tuple, cleaned.collect())) == [(1, " one"), (2, " two"), (3, "")]
+    capsys.readouterr()
+    cleaned.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "EvalPython" not in plan
+
+
 def test_near_duplicates_find_every_close_pair(docs, texts):
     def bag(text):
         words = (text or "").replace("\n", " ").replace("\t", " ").lower().split(" ")
